@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fathom.operators import sequences as seq
+from fathom.session import job_path
+from fathom.sources import raw_text as raw
+from fathom.sources.store import write_table
 from fathom.tables import read_table
 
 STEP_COLUMNS = ["exp_id", "step", "label", *seq.CHANNELS]
@@ -116,3 +119,30 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from fathom.operators.quality import sensor_quality_report as report
     return report(_readings(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Raw delivery folders
+# ---------------------------------------------------------------------------------------------
+
+def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_lines")
+
+
+def scan_sensor_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed samples parsed from raw sensor log lines; invalid lines are quarantined."""
+    samples, rejects = raw.scan_sensor_logs(_raw_lines(spark, data_dir))
+    write_table(rejects, job_path(spark, "scan_sensor_logs", "rejects"))
+    return samples
+
+
+def scan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled intervals parsed from raw labels-file lines; bad lines are quarantined."""
+    intervals, rejects = raw.scan_segments(_raw_lines(spark, data_dir))
+    write_table(rejects, job_path(spark, "scan_segments", "rejects"))
+    return intervals
+
+
+def scan_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class ids and names parsed from raw dictionary lines."""
+    return raw.scan_class_names(_raw_lines(spark, data_dir))
