@@ -6,12 +6,14 @@ Each function takes ``(spark, data_dir)``, reads ``sensor_readings`` and ``activ
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fathom.operators import sequences as seq
 from fathom.session import job_path
 from fathom.sources import raw_text as raw
-from fathom.sources.store import write_table
+from fathom.sources.store import materialize_once, write_table
 from fathom.tables import read_table
 
 STEP_COLUMNS = ["exp_id", "step", "label", *seq.CHANNELS]
@@ -146,3 +148,85 @@ def scan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class ids and names parsed from raw dictionary lines."""
     return raw.scan_class_names(_raw_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Whole preparation jobs with stored, reusable outputs
+# ---------------------------------------------------------------------------------------------
+
+WINDOW_COLUMNS = ["exp_id", "win_no", "split", "features", "labels"]
+
+
+def _prepare_windows(readings: DataFrame, segments: DataFrame, length: int, shift: int,
+                     ranges, show_exp: int | None):
+    """Windows with their split, and (optionally) the show set, from readings and intervals."""
+    aligned = seq.align_sensors(readings, keep_bin=True)
+    labelled = seq.label_by_interval(aligned, segments, keep_bin=True)
+    steps = seq.zscore(seq.concat_segments(labelled)).select(*STEP_COLUMNS) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    windows = seq.split_by_key_range(seq.sliding_windows(steps, length, shift), ranges=ranges) \
+        .select(*WINDOW_COLUMNS)
+    show = None
+    if show_exp is not None:
+        show = seq.tumbling_windows(seq.select_recording(steps, show_exp), length)
+    return steps, windows, show
+
+
+def prepare_activity_windows(spark: SparkSession, data_dir: str, length: int = seq.WINDOW_LENGTH,
+                             shift: int = seq.WINDOW_SHIFT, show_exp: int = 50) -> DataFrame:
+    """Sensor samples and intervals to z-scored, per-step-labelled windows with their split.
+
+    Stores the windows partitioned by split and the show set beside them, below a folder named by
+    the parameters and input files; a later run with the same parameters and inputs reuses them.
+    """
+    readings, segments = _readings(spark, data_dir), _segments(spark, data_dir)
+    params = {"length": length, "shift": shift, "show_exp": show_exp,
+              "ranges": seq.SPLIT_RANGES, "default": seq.SPLIT_DEFAULT}
+
+    def build(path: str) -> None:
+        steps, windows, show = _prepare_windows(readings, segments, length, shift,
+                                                seq.SPLIT_RANGES, show_exp)
+        write_table(windows, f"{path}/windows", partition_by=["split"])
+        write_table(show, f"{path}/show")
+        steps.unpersist()
+
+    path = materialize_once(spark, job_path(spark, "prepare_activity_windows"),
+                            [readings, segments], params, build)
+    return spark.read.parquet(f"{path}/windows").select(*WINDOW_COLUMNS)
+
+
+def prepare_show_windows(spark: SparkSession, data_dir: str, show_exp: int = 50,
+                         length: int = seq.WINDOW_LENGTH) -> DataFrame:
+    """Experiment ``show_exp`` cut into non-overlapping windows for inspection, stored as its own
+    table.  Normalisation uses the whole experiment; only its rows are read from the scan."""
+    readings = _readings(spark, data_dir).where(F.col("exp_id") == F.lit(show_exp))
+    segments = _segments(spark, data_dir).where(F.col("exp_id") == F.lit(show_exp))
+    aligned = seq.align_sensors(readings, keep_bin=True)
+    steps = seq.zscore(seq.concat_segments(seq.label_by_interval(aligned, segments, keep_bin=True)))
+    show = seq.tumbling_windows(steps.select(*STEP_COLUMNS), length)
+    path = job_path(spark, "prepare_show_windows", f"exp_{show_exp}_len_{length}")
+    write_table(show, path)
+    return spark.read.parquet(path)
+
+
+def prepare_windows_from_raw(spark: SparkSession, data_dir: str,
+                             length: int = seq.WINDOW_LENGTH,
+                             shift: int = seq.WINDOW_SHIFT) -> DataFrame:
+    """A raw delivery folder (sensor logs, labels file, dictionary) to stored windows.
+
+    Unparseable lines go to a quarantine table, experiments missing a sensor file are reported
+    (never filled in from other data), and the windows are stored partitioned by split.
+    """
+    lines = _raw_lines(spark, data_dir)
+    samples, sample_rejects = raw.scan_sensor_logs(lines)
+    intervals, interval_rejects = raw.scan_segments(lines)
+    base = job_path(spark, "prepare_windows_from_raw")
+    write_table(sample_rejects.unionByName(interval_rejects), f"{base}/quarantine")
+    write_table(raw.missing_sensor_files(lines), f"{base}/missing_sensor_files")
+    write_table(raw.scan_class_names(lines), f"{base}/class_names")
+    steps, windows, _ = _prepare_windows(raw.samples_as_readings(samples),
+                                         intervals.drop("folder"), length, shift,
+                                         seq.SPLIT_RANGES, None)
+    write_table(windows, f"{base}/windows", partition_by=["split"])
+    steps.unpersist()
+    return spark.read.parquet(f"{base}/windows").select(*WINDOW_COLUMNS)
