@@ -130,10 +130,15 @@ def image_names(images: DataFrame) -> DataFrame:
                          image_is_unreadable().alias("unreadable"))
 
 
+def image_ids_by_name(images: DataFrame) -> DataFrame:
+    """``(image_name, image_id)``: the smallest id of each stored name."""
+    return image_names(images).groupBy("image_name").agg(F.min("image_id").alias("image_id"))
+
+
 def attach_images(manifest: DataFrame, images: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Match manifest rows to images by exact name; a name stored twice uses its smallest
     ``image_id``.  Returns ``(matched, rejects)``, rejects being rows with no image."""
-    by_name = image_names(images).groupBy("image_name").agg(F.min("image_id").alias("image_id"))
+    by_name = image_ids_by_name(images)
     rows = manifest.select("row_no", "csv_name", "image_name", F.col("grade").cast("int"))
     matched = rows.join(by_name, "image_name").select("row_no", "csv_name", "image_name",
                                                       "grade", "image_id")
