@@ -72,6 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def input_fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) -> str:
     """A short digest of the parameters and of every input file's name, size and modification
     time, so stored outputs are reused only for the same inputs and the same parameters."""
