@@ -92,8 +92,13 @@ def split_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_recording(spark: SparkSession, data_dir: str, exp_id: int = 50) -> DataFrame:
-    """One experiment's normalised steps (default 50)."""
-    return seq.select_recording(_normalised_steps(spark, data_dir), exp_id)
+    """One experiment's normalised steps (default 50).  Statistics are per experiment, so the
+    experiment is selected at the scans of both inputs and nothing else is read."""
+    readings = _readings(spark, data_dir).where(F.col("exp_id") == F.lit(exp_id))
+    segments = _segments(spark, data_dir).where(F.col("exp_id") == F.lit(exp_id))
+    aligned = seq.align_sensors(readings, keep_bin=True)
+    steps = seq.concat_segments(seq.label_by_interval(aligned, segments, keep_bin=True))
+    return seq.select_recording(seq.zscore(steps).select(*STEP_COLUMNS), exp_id)
 
 
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
