@@ -20,6 +20,8 @@ from fathom.session import path_exists
 KEY = ["exp_id", "sensor", "pos"]
 VALUES = ["user_id", "x", "y", "z"]
 CURATED_COLUMNS = ["exp_id", "user_id", "sensor", "pos", "x", "y", "z", "received_at"]
+CURATED_SCHEMA = ("user_id bigint, sensor string, pos bigint, x double, y double, z double, "
+                  "received_at timestamp, exp_id bigint, pos_bin bigint")
 
 
 def earliest_copies(rows: DataFrame) -> DataFrame:
@@ -34,10 +36,10 @@ def merge_batch(batch: DataFrame, curated_path: str, width: int = POS_BIN_WIDTH)
     """Merge one batch of readings into the curated table."""
     spark = batch.sparkSession
     incoming = earliest_copies(batch).withColumn("pos_bin", pos_bin("pos", width))
-    if path_exists(spark, f"{curated_path}/_SUCCESS"):
+    if path_exists(spark, curated_path):
         touched = incoming.select("exp_id", "pos_bin").distinct()
-        existing = spark.read.parquet(curated_path).join(touched, ["exp_id", "pos_bin"],
-                                                         "left_semi")
+        existing = (spark.read.schema(CURATED_SCHEMA).parquet(curated_path)
+                    .join(touched, ["exp_id", "pos_bin"], "left_semi"))
         merged = earliest_copies(existing.drop("pos_bin").unionByName(incoming.drop("pos_bin"))) \
             .withColumn("pos_bin", pos_bin("pos", width))
         # The merged partitions are read from the table they replace, so the result is written
@@ -60,4 +62,4 @@ def start_sensor_ingest(stream: DataFrame, curated_path: str, checkpoint_path: s
 
 
 def read_curated(spark: SparkSession, curated_path: str) -> DataFrame:
-    return spark.read.parquet(curated_path).select(*CURATED_COLUMNS)
+    return spark.read.schema(CURATED_SCHEMA).parquet(curated_path).select(*CURATED_COLUMNS)

@@ -37,6 +37,10 @@ def start_training_monitor(stream: DataFrame, runs: DataFrame, log_path: str, me
     return writer.start()
 
 
+METRIC_SCHEMA = ("step bigint, train_loss double, train_acc double, val_loss double, "
+                 "val_acc double, run_id bigint")
+
+
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    return spark.read.parquet(metrics_path).select(*METRIC_COLUMNS)
+    return spark.read.schema(METRIC_SCHEMA).parquet(metrics_path).select(*METRIC_COLUMNS)
 
