@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fathom.operators import sequences as seq
 from fathom.session import job_path
 from fathom.sources import raw_text as raw
-from fathom.sources.store import materialize_once, write_table
+from fathom.sources.store import materialize_once, read_stored, write_and_read, write_table
 from fathom.tables import read_table
 
 STEP_COLUMNS = ["exp_id", "step", "label", *seq.CHANNELS]
@@ -160,6 +161,8 @@ def scan_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 WINDOW_COLUMNS = ["exp_id", "win_no", "split", "features", "labels"]
+WINDOW_SCHEMA = StructType.fromDDL("exp_id bigint, win_no bigint, split string, "
+                                   "features array<array<double>>, labels array<int>")
 
 
 def _prepare_windows(readings: DataFrame, segments: DataFrame, length: int, shift: int,
@@ -197,7 +200,7 @@ def prepare_activity_windows(spark: SparkSession, data_dir: str, length: int = s
 
     path = materialize_once(spark, job_path(spark, "prepare_activity_windows"),
                             [readings, segments], params, build)
-    return spark.read.parquet(f"{path}/windows").select(*WINDOW_COLUMNS)
+    return read_stored(spark, f"{path}/windows", WINDOW_SCHEMA)
 
 
 def prepare_show_windows(spark: SparkSession, data_dir: str, show_exp: int = 50,
@@ -210,8 +213,7 @@ def prepare_show_windows(spark: SparkSession, data_dir: str, show_exp: int = 50,
     steps = seq.zscore(seq.concat_segments(seq.label_by_interval(aligned, segments, keep_bin=True)))
     show = seq.tumbling_windows(steps.select(*STEP_COLUMNS), length)
     path = job_path(spark, "prepare_show_windows", f"exp_{show_exp}_len_{length}")
-    write_table(show, path)
-    return spark.read.parquet(path)
+    return write_and_read(show, path)
 
 
 def prepare_windows_from_raw(spark: SparkSession, data_dir: str,
@@ -232,6 +234,6 @@ def prepare_windows_from_raw(spark: SparkSession, data_dir: str,
     steps, windows, _ = _prepare_windows(raw.samples_as_readings(samples),
                                          intervals.drop("folder"), length, shift,
                                          seq.SPLIT_RANGES, None)
-    write_table(windows, f"{base}/windows", partition_by=["split"])
+    stored = write_and_read(windows, f"{base}/windows", partition_by=["split"])
     steps.unpersist()
-    return spark.read.parquet(f"{base}/windows").select(*WINDOW_COLUMNS)
+    return stored

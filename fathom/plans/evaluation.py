@@ -9,7 +9,7 @@ from fathom.operators import metrics as m
 from fathom.operators import sequence_eval as se
 from fathom.operators import sequences as seq
 from fathom.session import job_path
-from fathom.sources.store import write_table
+from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
 
 
@@ -92,9 +92,8 @@ def evaluate_grading_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = _predictions(spark, data_dir)
     scored = m.scored_rows(predictions)
     report = m.grading_report(scored, predictions)
-    write_table(report, job_path(spark, "evaluate_grading_model", "report"))
     write_table(m.confusion_matrix(scored), job_path(spark, "evaluate_grading_model", "confusion"))
-    return spark.read.parquet(job_path(spark, "evaluate_grading_model", "report"))
+    return write_and_read(report, job_path(spark, "evaluate_grading_model", "report"))
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:

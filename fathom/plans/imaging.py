@@ -12,7 +12,7 @@ from fathom.operators import manifest as mf
 from fathom.operators import sampling
 from fathom.session import job_path
 from fathom.sources.image_files import image_store_files
-from fathom.sources.store import write_table
+from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
 
 # Rows per Arrow batch handed to the pixel tasks: a prepared image is about 0.6 MB and a raw
@@ -143,10 +143,9 @@ def prepare_grading_examples(spark: SparkSession, data_dir: str, task: str = "bi
     examples = rows.join(prepared, "image_id").select(
         "row_no", "split", "label", "image_id", "height", "width", "pixels")
     base = job_path(spark, "prepare_grading_examples", f"{task}_{size}")
-    write_table(examples, f"{base}/examples", partition_by=["split"])
+    stored = write_and_read(examples, f"{base}/examples", partition_by=["split"])
     write_table(null_grade.unionByName(missing.select("row_no", "csv_name", "image_name", "grade",
                                                       "reason")).unionByName(bad_image),
                 f"{base}/rejects")
     write_table(mf.dataset_profile(labelled), f"{base}/profile")
-    return spark.read.parquet(f"{base}/examples").select(
-        "row_no", "split", "label", "image_id", "height", "width", "pixels")
+    return stored

@@ -15,7 +15,7 @@ from fathom.operators import models as md
 from fathom.operators import sequences as seq
 from fathom.plans.activity import STEP_COLUMNS
 from fathom.session import job_path
-from fathom.sources.store import write_table
+from fathom.sources.store import write_and_read
 from fathom.tables import read_table
 
 SWEEP_TRIALS = 6
@@ -63,9 +63,7 @@ def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
-    path = job_path(spark, "fit_head", "summary")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return write_and_read(out, job_path(spark, "fit_head", "summary"))
 
 
 def run_trials(spark: SparkSession, data_dir: str) -> DataFrame:

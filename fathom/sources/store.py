@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fathom.session import input_fingerprint, path_exists
 
@@ -19,6 +20,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return path
 
 
+def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write ``df`` and return the stored table, read with ``df``'s schema so that an empty
+    result (which leaves no data files) still reads back."""
+    write_table(df, path, partition_by)
+    return read_stored(df.sparkSession, path, df.schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a stored table with a known schema, in that schema's column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def materialize_once(spark: SparkSession, base: str, inputs: list[DataFrame], params: dict,
                      build: Callable[[str], None]) -> str:
     """Build stored output in ``<base>/<fingerprint>`` unless it is already complete there.
