@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType)
 
 from fathom.operators import sequences as seq
 from fathom.session import job_path
@@ -161,8 +162,11 @@ def scan_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 WINDOW_COLUMNS = ["exp_id", "win_no", "split", "features", "labels"]
-WINDOW_SCHEMA = StructType.fromDDL("exp_id bigint, win_no bigint, split string, "
-                                   "features array<array<double>>, labels array<int>")
+WINDOW_SCHEMA = StructType([
+    StructField("exp_id", LongType()), StructField("win_no", LongType()),
+    StructField("split", StringType()),
+    StructField("features", ArrayType(ArrayType(DoubleType()))),
+    StructField("labels", ArrayType(IntegerType()))])
 
 
 def _prepare_windows(readings: DataFrame, segments: DataFrame, length: int, shift: int,
