@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL beside its code gives the same rows as that SQL run by
+"""Every job that has an expected-result SQL file beside its code gives the same rows as that SQL run by
 DuckDB over the same tables."""
 
 from __future__ import annotations
