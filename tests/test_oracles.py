@@ -41,3 +41,17 @@ def test_job_matches_sql(spark, sf001, name):
     columns, expected = duckdb_rows(sql, sf001)
     assert df.columns == columns, (df.columns, columns)
     assert_same_rows(spark_rows(df), expected, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, name):
+    """The same comparison on the small copy of the tables with nulls and repeated rows."""
+    import os
+
+    from conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    fn, sql = JOBS[name]
+    columns, expected = duckdb_rows(sql, odd)
+    assert_same_rows(spark_rows(fn(spark, odd)), expected, name)
