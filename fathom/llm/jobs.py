@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fathom.tables import read_table
 
-from . import exact_copies, packing, repeated_lines, repeated_passages, repeated_spans, url_rules
+from . import (exact_copies, language, leaks, near_copies, packing, repeated_lines, repeated_passages,
+               repeated_spans, url_rules)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -40,6 +41,30 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, data_dir, "documents"))
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest measures accuracy."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    known = language.fit(docs.where(~held_out))
+    found = language.language(known, F.col("text"))
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark text, and how much of it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    finder = leaks.fit(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.leaked_items(finder, F.col("text"))
+    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.item_id", "leak.share")
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one that stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_copies.group_near_copies(docs, percent=85)
+
+
 def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, which one of its identical copies stays."""
     marked = exact_copies.mark_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))

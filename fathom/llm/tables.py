@@ -1,10 +1,12 @@
-"""Intermediate tables on the storage that all executors share, and Arrow output helpers."""
+"""Intermediate tables on the storage that all executors share, and rows grouped within a task."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,3 +30,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/fathom-llm/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def groups(frames: Iterator[pa.RecordBatch], n_keys: int = 1) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Neighbouring rows with equal values in the first ``n_keys`` columns, as (key, rest of each row)."""
+    now, held = None, []
+    for frame in frames:
+        for row in zip(*(c.to_pylist() for c in frame.columns)):
+            if row[:n_keys] != now and held:
+                yield now, held
+                held = []
+            now = row[:n_keys]
+            held.append(row[n_keys:])
+    if held:
+        yield now, held
