@@ -102,9 +102,9 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, sums = Grams(size), {}
         for frame in frames:
-            langs, texts = (c.to_pylist() for c in frame.columns)
+            langs, texts = frame.column(0).to_pylist(), frame.column(1)
             for part in batches(texts):
-                found, owner, _ = grams.of(texts[part])
+                found, owner, _ = grams.of(texts[part].to_pylist())
                 names, code = np.unique(np.array(langs[part], dtype=object), return_inverse=True)
                 for i, name in enumerate(names):
                     sums[name] = sums.get(name, 0) + np.bincount(found[code[owner] == i], minlength=GRAMS)

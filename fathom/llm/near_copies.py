@@ -57,9 +57,9 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
     """Per row ``id``, ``n_shingles``, ``digest`` of the set and ``signature``; null without shingles."""
     def sign(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            ids, texts = frame.column("id"), frame.column("text").to_pylist()
+            ids, texts = frame.column("id"), frame.column("text")
             for part in batches(texts, 500_000):
-                hashes, first = shingles(texts[part], n)
+                hashes, first = shingles(texts[part].to_pylist(), n)
                 size, digest, values = [], [], []
                 full = np.flatnonzero(np.diff(first))
                 for a, b in zip(first[:-1], first[1:]):

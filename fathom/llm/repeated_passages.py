@@ -49,15 +49,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def cut(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            texts, shared = frame.column("text").to_pylist(), frame.column("shared").to_pylist()
+            column, shared = frame.column("text"), frame.column("shared").to_pylist()
             left, before, removed = [], [], []
-            for part in batches(texts):
-                own = [i for i in range(part.start, part.stop) if shared[i]]
+            for part in batches(column):
+                texts, known = column[part].to_pylist(), shared[part]
+                own = [i for i, k in enumerate(known) if k]
                 words = Words([texts[i] for i in own])
-                gone = shared_windows.covered(words, n_words, [shared[i] for i in own])[0]
+                gone = shared_windows.covered(words, n_words, [known[i] for i in own])
                 mark = {i: gone[a:b] for i, a, b in zip(own, words.first[:-1], words.first[1:])}
-                for i in range(part.start, part.stop):
-                    each = (texts[i] or "").encode("utf-8", "replace").split()
+                for i, text in enumerate(texts):
+                    each = (text or "").encode("utf-8", "replace").split()
                     before.append(len(each))
                     if i in mark:
                         each = [w for w, g in zip(each, mark[i].tolist()) if not g]
@@ -68,6 +69,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                  pa.array(before, pa.int64()), pa.array(removed, pa.int64())],
                 ["id", "text", "n_words", "n_removed"])
 
-    return (rows.join(repeats.select("id", "shared"), "id", "left")
+    return (rows.join(repeats, "id", "left")
             .mapInArrow(cut, "id long, text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col))

@@ -40,8 +40,8 @@ def minimiser_sampler(spacing: int, run: int, n_words: int) -> shared_windows.Sa
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Every passage of at least ``min_words`` words that a document with a smaller id has too.
 
-    Returns one row for each maximal run of such words: ``id_col`` (as long), ``start`` (its first word, from 0), ``n_words``
-    and ``first_id``, the smallest id that has the passage's beginning.  Documents without one have no row.  Words
+    Returns one row for each maximal run of such words: ``id_col`` (as long), ``start`` (its first word, from 0) and ``n_words``.
+    Documents without one have no row.  Words
     are runs without ASCII white space, compared as they are.  Null and empty texts and rows without an id
     have no passages; rows that repeat an id count as one document but each report theirs.  Other columns are ignored.
     """
@@ -52,19 +52,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def locate(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            ids, texts, shared, firsts = (c.to_pylist() for c in frame.columns)
+            texts = frame.column("text")
+            ids, shared = (frame.column(c).to_pylist() for c in ("id", "shared"))
             out = []
             for part in batches(texts):
-                words = Words(texts[part])
-                inside, start, place = shared_windows.covered(words, min_words, shared[part])
-                source = dict(zip(start.tolist(), place.tolist()))
+                words = Words(texts[part].to_pylist())
+                inside = shared_windows.covered(words, min_words, shared[part])
                 for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:]), part.start):
                     edge = np.flatnonzero(np.diff(inside[a:b].astype(np.int8), prepend=0, append=0))
-                    known = np.frombuffer(firsts[i], dtype="<i8")
-                    out += [(ids[i], s, e - s, int(known[source[int(a) + s]])) for s, e in edge.reshape(-1, 2).tolist()]
+                    out += [(ids[i], s, e - s) for s, e in edge.reshape(-1, 2).tolist()]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
-                                                 ["id", "start", "n_words", "first_id"])
+                                                 ["id", "start", "n_words"])
 
-    return (rows.join(repeats, "id").select("id", "text", "shared", "firsts")
-            .mapInArrow(locate, "id long, start long, n_words long, first_id long").withColumnRenamed("id", id_col))
+    return (rows.join(repeats, "id").select("id", "text", "shared")
+            .mapInArrow(locate, "id long, start long, n_words long").withColumnRenamed("id", id_col))

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import groups
 from .words import Words, batches, mix
 
-_FLUSH = 2_000_000
-_POSTS = "settled boolean, bucket int, hashes binary, ids binary, firsts binary"
-_FOUND = "bucket int, ids binary, hashes binary, firsts binary"
+_FLUSH = 1_000_000
+_POSTS = "settled boolean, bucket int, hashes binary, ids binary"
+_FOUND = "bucket int, ids binary, hashes binary"
 
 #: Takes the words of a batch and gives hashes to compare and the word at which each starts.
 Sampler = Callable[[Words], tuple[np.ndarray, np.ndarray]]
@@ -34,15 +35,15 @@ def _runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare(hashes: np.ndarray, ids: np.ndarray, later_only: bool):
-    """Sort by hash and compare neighbours.  Gives the entries (hash, id, first id) that share their hash
-    with another id, or only those with a smaller one elsewhere, and one entry for each hash."""
+    """Sort by hash and compare neighbours.  Gives the entries (hash, id) that share their hash with
+    another id, or only those whose hash a smaller id has too, and the first entry of each hash."""
     order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
     start, length = _runs(hashes)
     first, last = np.repeat(ids[start], length), np.repeat(ids[start + length - 1], length)
     new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])])
     hit = new & ((ids > first) if later_only else (first < last))
-    return (hashes[hit], ids[hit], first[hit]), (hashes[start], ids[start])
+    return (hashes[hit], ids[hit]), (hashes[start], ids[start])
 
 
 def _split(bucket: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
@@ -66,20 +67,20 @@ def _frame(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def _find(posts: DataFrame, later_only: bool, buckets: int) -> DataFrame:
-    """Per document, the hashes that it shares and the smallest id with each."""
+    """Per document, the hashes that it shares."""
     def judge(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(held: list[tuple]) -> Iterator[pa.RecordBatch]:
             hashes, ids = (np.frombuffer(b"".join(r[i] for r in held), dtype=t)
                            for i, t in ((0, "<u8"), (1, "<i8")))
-            (hashes, ids, firsts), _ = _compare(hashes, ids, later_only)
-            if rows := list(_split(_bucket(ids, buckets), ids, hashes, firsts)):
-                yield _frame(rows, ["bucket", "ids", "hashes", "firsts"])
+            (hashes, ids), _ = _compare(hashes, ids, later_only)
+            if rows := list(_split(_bucket(ids, buckets), ids, hashes)):
+                yield _frame(rows, ["bucket", "ids", "hashes"])
 
         now, held = None, []
         for frame in frames:
-            for settled, bucket, hashes, ids, firsts in zip(*(c.to_pylist() for c in frame.columns)):
+            for settled, bucket, hashes, ids in zip(*(c.to_pylist() for c in frame.columns)):
                 if settled:
-                    yield _frame([(bucket, ids, hashes, firsts)], ["bucket", "ids", "hashes", "firsts"])
+                    yield _frame([(bucket, ids, hashes)], ["bucket", "ids", "hashes"])
                     continue
                 if bucket != now and held:
                     yield from settle(held)
@@ -91,28 +92,19 @@ def _find(posts: DataFrame, later_only: bool, buckets: int) -> DataFrame:
 
     def gather(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def documents(held: list[tuple]) -> pa.RecordBatch:
-            ids, hashes, firsts = (np.frombuffer(b"".join(r[i] for r in held), dtype=t)
-                                   for i, t in ((0, "<i8"), (1, "<u8"), (2, "<i8")))
-            order = np.lexsort((firsts, hashes, ids))
-            ids, hashes, firsts = ids[order], hashes[order], firsts[order]
+            ids, hashes = (np.frombuffer(b"".join(r[i] for r in held), dtype=t) for i, t in ((0, "<i8"), (1, "<u8")))
+            order = np.lexsort((hashes, ids))
+            ids, hashes = ids[order], hashes[order]
             start, length = _runs(ids)
-            return _frame([(int(ids[a]), hashes[a:a + n].tobytes(), firsts[a:a + n].tobytes())
-                           for a, n in zip(start.tolist(), length.tolist())], ["id", "shared", "firsts"])
+            return _frame([(int(ids[a]), hashes[a:a + n].tobytes())
+                           for a, n in zip(start.tolist(), length.tolist())], ["id", "shared"])
 
-        now, held = None, []
-        for frame in frames:
-            for bucket, *row in zip(*(c.to_pylist() for c in frame.columns)):
-                if bucket != now and held:
-                    yield documents(held)
-                    held = []
-                now = bucket
-                held.append(row)
-        if held:
-            yield documents(held)
+        for _, rows in groups(frames):
+            yield documents(rows)
 
     return (posts.repartition("bucket").sortWithinPartitions("settled", "bucket").mapInArrow(judge, _FOUND)
             .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(gather, "id long, shared binary, firsts binary"))
+            .mapInArrow(gather, "id long, shared binary"))
 
 
 def _post(rows: DataFrame, sample: Callable, later_only: bool, buckets: int) -> DataFrame:
@@ -120,22 +112,21 @@ def _post(rows: DataFrame, sample: Callable, later_only: bool, buckets: int) ->
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(held: list[tuple]) -> Iterator[pa.RecordBatch]:
             known, open_ = _compare(*(np.concatenate(c) for c in zip(*held)), later_only)
-            hashes, ids, firsts = known
-            out = [(True, bucket, h, i, f) for bucket, h, i, f in
-                   _split(_bucket(ids, buckets), hashes, ids, firsts)]
+            hashes, ids = known
+            out = [(True, bucket, h, i) for bucket, h, i in _split(_bucket(ids, buckets), hashes, ids)]
             hashes, ids = open_
-            out += [(False, bucket, h, i, b"") for bucket, h, i in
+            out += [(False, bucket, h, i) for bucket, h, i in
                     _split(_bucket(hashes, buckets), hashes, ids)]
             if out:
-                yield _frame(out, ["settled", "bucket", "hashes", "ids", "firsts"])
+                yield _frame(out, ["settled", "bucket", "hashes", "ids"])
 
         held, size = [], 0
         for frame in frames:
             frame = frame.filter(frame.column("id").is_valid())
-            ids, texts = np.asarray(frame.column("id")), frame.column("text").to_pylist()
+            ids, texts = np.asarray(frame.column("id")), frame.column("text")
             known = frame.column("shared").to_pylist() if "shared" in frame.schema.names else None
             for part in batches(texts):
-                words = Words(texts[part])
+                words = Words(texts[part].to_pylist())
                 hashes, at = sample(words) if known is None else sample(words, known[part])
                 if len(at):
                     held.append((hashes, ids[part][np.searchsorted(words.first, at, side="right") - 1]))
@@ -166,7 +157,7 @@ def near_known(words: Words, known: list[bytes], sample: Sampler, reach: int) ->
 def repeated_windows(docs: DataFrame, id_col: str, text_col: str, n: int, sample: Sampler,
                      reach: int) -> tuple[DataFrame, DataFrame]:
     """The rows (``id``, ``text``), and for each ``id`` the hashes of its windows of ``n`` words that a document
-    with a smaller id has too (``shared``), with the smallest such id (``firsts``), as packed integers.
+    with a smaller id has too (``shared``, packed integers in order).
 
     Every window of ``n`` words must have a sampled hash among its first ``reach`` words, and equal windows an
     equal one there.
@@ -180,25 +171,21 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, n: int, sample
         return hashes[near], at[near]
 
     suspects = _find(_post(rows, sample, False, buckets), False, buckets)
-    closer = rows.join(suspects.select("id", "shared"), "id")
+    closer = rows.join(suspects, "id")
     return rows, _find(_post(closer, whole_windows, True, buckets), True, buckets)
 
 
-def covered(words: Words, n: int, shared: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which words lie in a shared window; also the start of each such window and its place in ``shared``."""
+def covered(words: Words, n: int, shared: list[bytes | None]) -> np.ndarray:
+    """Which words lie in a shared window."""
     hashes, at = words.windows(n)
     step = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     owner = np.searchsorted(words.first, at, side="right") - 1
     bound = np.searchsorted(owner, np.arange(len(shared) + 1))
-    starts, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for i, blob in enumerate(shared):
         if blob:
             known, own = np.frombuffer(blob, dtype="<u8"), slice(bound[i], bound[i + 1])
             place = np.minimum(np.searchsorted(known, hashes[own]), len(known) - 1)
-            hit = known[place] == hashes[own]
-            starts.append(at[own][hit])
-            places.append(place[hit])
-    start = np.concatenate(starts)
-    np.add.at(step, start, 1)
-    np.add.at(step, start + n, -1)
-    return np.cumsum(step)[:-1] > 0, start, np.concatenate(places)
+            start = at[own][known[place] == hashes[own]]
+            step[start] += 1
+            step[start + n] -= 1
+    return np.cumsum(step)[:-1] > 0

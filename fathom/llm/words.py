@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -84,11 +86,14 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def batches(texts: list[str | None], max_chars: int = 4_000_000) -> Iterator[slice]:
-    """Cut a list of texts into slices of about ``max_chars`` characters; a longer text is alone."""
+def batches(texts: list[str | None] | pa.Array, max_chars: int = 1_000_000) -> Iterator[slice]:
+    """Cut texts into slices of about ``max_chars`` characters (bytes in an Arrow column); a longer text is alone."""
+    if isinstance(texts, pa.Array):
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    else:
+        sizes = [0 if t is None else len(t) for t in texts]
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        n = 0 if text is None else len(text)
+    for i, n in enumerate(sizes):
         if size + n > max_chars and i > start:
             yield slice(start, i)
             start, size = i, 0
