@@ -21,51 +21,60 @@ from pyspark.sql import functions as F
 
 from .words import Words, batches
 
-FEATURES = 1 << 14  # words are told apart by this many numbers
+FEATURES = 1 << 13  # words are told apart by this many numbers
 _STEP = 16  # a passage is two steps of so many words
 _SLICES = 32
 
 
-def _features(words: Words) -> np.ndarray:
-    return (words.hashes % np.uint64(FEATURES)).astype(np.int32)
+def _features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(FEATURES)).astype(np.uint16)
 
 
-def _steps(words: Words) -> np.ndarray:
-    """The first word of each step; steps start anew with each text."""
+def _steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each step, and the numbers of its words, filled up with ``FEATURES``.  Steps start anew with each text."""
     size = np.diff(words.first)
     n = -(-size // _STEP)
     before = np.cumsum(n) - n
-    return np.repeat(words.first[:-1], n) + _STEP * (np.arange(n.sum()) - np.repeat(before, n))
+    start = np.repeat(words.first[:-1], n) + _STEP * (np.arange(n.sum()) - np.repeat(before, n))
+    at = start[:, None] + np.arange(_STEP)
+    numbers = np.append(_features(words.hashes), np.uint16(FEATURES))
+    inside = at < np.repeat(words.first[1:], n)[:, None]
+    return start, np.where(inside, numbers[np.minimum(at, len(numbers) - 1)], np.uint16(FEATURES))
+
+
+def _sums(vectors: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """For each row of word numbers, the sum of their vectors; the last vector is zero."""
+    total = vectors[numbers[:, 0]]
+    more = np.empty_like(total)
+    for i in range(1, numbers.shape[1]):
+        np.take(vectors, numbers[:, i], axis=0, out=more, mode="clip")
+        total += more
+    return total
 
 
 def _texts(frames: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for frame in frames:
-        texts = frame.column(0).to_pylist()
-        for part in batches(texts, 1_000_000):
-            words = Words(texts[part], lower=True)
+        for part in batches(frame.column(0), 500_000):
+            words = Words(frame.column(0)[part].to_pylist(), lower=True)
             if len(words.hashes):
                 yield words
 
 
 def word_weights(docs: DataFrame, text_col: str) -> np.ndarray:
-    """For each word number, the logarithm of all passages by those that have it."""
+    """A weight for each word number, less for frequent words: the logarithm of its inverse frequency, by the root of its count.
+    Without the root, the words of everyday would fill all directions that the decomposition keeps."""
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, passages = np.zeros(FEATURES, dtype=np.int64), 0
+        total = np.zeros(FEATURES, dtype=np.int64)
         for words in _texts(frames):
-            start = _steps(words)
-            owner = np.repeat(np.arange(len(start)), np.diff(start, append=len(words.hashes)))
-            pairs = np.unique(owner * FEATURES + _features(words))
-            total += np.bincount(pairs % FEATURES, minlength=FEATURES)
-            passages += len(start)
+            total += np.bincount(_features(words.hashes), minlength=FEATURES)
         word = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(word, FEATURES)), pa.array(np.append(total[word], passages))],
-                                         ["word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[word])], ["word", "n"])
 
     counted = (docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word long, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).toPandas())  # at most FEATURES + 1 rows
-    n = np.zeros(FEATURES + 1)
+               .groupBy("word").agg(F.sum("n").alias("n")).toPandas())  # at most FEATURES rows
+    n = np.zeros(FEATURES)
     n[counted["word"]] = counted["n"]
-    return np.log((n[-1] + 1) / (n[:-1] + 1)).astype(np.float32)
+    return (np.log((n.sum() + 2) / (n + 1)) / np.sqrt(n + 1)).astype(np.float32)
 
 
 def word_vectors(docs: DataFrame, text_col: str, weights: np.ndarray, rank: int) -> np.ndarray:
@@ -80,16 +89,16 @@ def word_vectors(docs: DataFrame, text_col: str, weights: np.ndarray, rank: int)
 
     def multiply(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, probe = start_at.value
-        weighted = weights[:, None] * probe
+        weighted = np.vstack([weights[:, None] * probe, np.zeros((1, rank), np.float32)])
         total = np.zeros((FEATURES, rank))
         for words in _texts(frames):
-            word, start = _features(words), _steps(words)
-            size = np.diff(start, append=len(word))
-            passage = np.add.reduceat(weighted[word], start)
+            _, numbers = _steps(words)
+            passage, word = _sums(weighted, numbers), numbers.ravel()
             order = np.argsort(word, kind="stable")
-            first = np.flatnonzero(np.diff(word[order], prepend=-1))
-            owner = np.repeat(np.arange(len(start)), size)[order]
-            total[word[order][first]] += np.add.reduceat(passage[owner], first)
+            first = np.flatnonzero(np.diff(word[order].astype(np.int32), prepend=-1))
+            added = np.add.reduceat(passage[order // _STEP], first)
+            known = word[order[first]] < FEATURES
+            total[word[order[first[known]]]] += added[known]
         total *= weights[:, None]
         for i, part in enumerate(np.array_split(total, _SLICES)):
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "total": [part.tobytes()]})
@@ -138,13 +147,16 @@ class LeakFinder:
     answers: list[np.ndarray]
     vectors: np.ndarray
     parts: np.ndarray
+    part_words: np.ndarray
     owner: np.ndarray
     close: float
     covered: float
     partly: float
     masks: list[dict[int, int]] = field(init=False)
+    part_size: np.ndarray = field(init=False)
 
     def __post_init__(self):
+        self.part_size = (self.part_words <= FEATURES).sum(axis=1)
         self.masks = []
         for words in self.words:
             places: dict[int, int] = {}
@@ -158,15 +170,23 @@ class LeakFinder:
         words = Words(texts, lower=True)
         if not len(words.hashes) or not len(self.parts):
             return out
-        start = _steps(words)
+        start, numbers = _steps(words)
         text = np.searchsorted(words.first, start, side="right") - 1
-        steps = np.add.reduceat(self.vectors[_features(words)], start)
-        steps[:-1] += steps[1:] * (text[1:] == text[:-1])[:, None]
+        steps = _sums(self.vectors, numbers)
+        goes_on = (text[1:] == text[:-1])[:, None]
+        steps[:-1] += steps[1:] * goes_on
         steps = _unit(steps)
+        numbers = np.hstack([numbers, np.full_like(numbers, FEATURES)])
+        numbers[:-1, _STEP:] = np.where(goes_on, numbers[1:, :_STEP], FEATURES)
         best: dict[tuple[int, int], float] = {}
         for at in range(0, len(steps), 4096):
             row, part = np.nonzero(steps[at:at + 4096] @ self.parts.T > self.close)
-            for s, item in zip((row + at).tolist(), self.owner[part].tolist()):
+            # before the subsequence, a look at how many of the part's words are there at all
+            both = np.zeros(len(row), dtype=np.int64)
+            for i in range(2 * _STEP):
+                both += (numbers[row + at] == self.part_words[part, i][:, None]).any(axis=1)
+            near = both >= 0.3 * self.part_size[part]
+            for s, item in zip((row[near] + at).tolist(), self.owner[part[near]].tolist()):
                 key = int(text[s]), item
                 if best.get(key, 0) < 1:
                     a, b = words.first[key[0]], words.first[key[0] + 1]
@@ -181,7 +201,7 @@ class LeakFinder:
 
 
 def fit(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-        item_text_col: str = "text", answer_col: str | None = None, rank: int = 48, close: float = 0.5,
+        item_text_col: str = "text", answer_col: str | None = None, rank: int = 48, close: float = 0.45,
         covered: float = 0.7, partly: float = 0.5) -> LeakFinder:
     """Prepare a search for the texts of ``benchmark`` (a query set that fits in memory) in documents like ``docs``.
 
@@ -198,13 +218,13 @@ def fit(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col:
     answers = [given.hashes[a:b] if b > a else own[-max(1, len(own) // 5):]
                for a, b, own in zip(given.first[:-1], given.first[1:], each)]
     vectors = word_vectors(docs, text_col, word_weights(docs, text_col), rank)
-    parts, owner = [], []
-    for i, own in enumerate(each):
-        for at in range(0, max(1, len(own) - _STEP), _STEP):
-            parts.append(vectors[(own[at:at + 2 * _STEP] % np.uint64(FEATURES)).astype(np.int64)].sum(axis=0))
-            owner.append(i)
-    parts = _unit(np.array(parts, dtype=np.float32)) if parts else np.zeros((0, vectors.shape[1]), np.float32)
-    return LeakFinder([r[0] for r in rows], each, answers, vectors, parts, np.array(owner, dtype=np.int64),
+    vectors = np.vstack([vectors, np.zeros((1, vectors.shape[1]), np.float32)])
+    pieces = [(i, own[at:at + 2 * _STEP]) for i, own in enumerate(each) for at in range(0, max(1, len(own) - _STEP), _STEP)]
+    numbers = np.full((len(pieces), 2 * _STEP), FEATURES + 1, dtype=np.uint16)  # this number is no word's
+    for row, (_, own) in zip(numbers, pieces):
+        row[:len(own)] = _features(own)
+    parts = _unit(_sums(vectors, np.minimum(numbers, FEATURES)))
+    return LeakFinder([r[0] for r in rows], each, answers, vectors, parts, numbers, np.array([i for i, _ in pieces], dtype=np.int64),
                       close, covered, partly)
 
 
