@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
+#: Printable ASCII and precomposed Latin letters, which lower-case one by one; and how such words are cut.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
+_PARTS = re.compile(r"[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
 _SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -73,6 +78,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.model = self.tokenizer.model
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x180)}
+        self.plain = True  # whether Latin words are lower-cased and cut into letters, single digits and other runs
+        self.plain = all(self._encode(w) == self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
+                         for w in (b"Plain", b"ab12-,C.", b"3.14%", b"(x)_y", "Éüß,Ÿ".encode()))
         self._reset()
 
     def _reset(self) -> None:
@@ -81,14 +94,21 @@ class WordTokenizer:
         self.ids = np.array([self.end_id], dtype="<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                 add_special_tokens=False)
-        ids = [c.ids for c in coded]
+        ids = [self._encode(w) for w in words]
         size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, *(np.array(x, dtype="<u4") for x in ids)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4", count=size.sum())])
+
+    def _encode(self, word: bytes) -> list[int]:
+        text = word.decode("utf-8", "replace")
+        if self.plain and _LATIN.fullmatch(text) and "'" not in text and "<|" not in text:
+            parts = _PARTS.findall(text.lower())  # without the costly preparation that such a word does not need
+            if not text.isascii():
+                parts = [part.translate(self.byte_letters) for part in parts]
+            return [t.id for part in parts for t in self.model.tokenize(part)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by the end id, and where each text starts."""
@@ -98,7 +118,10 @@ class WordTokenizer:
         last = np.empty(len(texts), dtype=np.int64)
         for i, text in enumerate(texts):
             if text:
-                words += text.encode("utf-8", "replace").split()  # splits at ASCII white space only
+                raw = text.encode("utf-8", "replace")
+                if self.plain and b"<|" not in raw:  # which might be a special token in capitals
+                    raw = raw.lower()
+                words += raw.split()  # at ASCII white space only
             words.append(b"")
             last[i] = len(words)
         if new := set(words).difference(self.known):
@@ -170,9 +193,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
 
         for frame in frames:
             pa_id = frame.column("id").type
-            names, texts = frame.column("id").to_pylist(), frame.column("text").to_pylist()
+            names, texts = frame.column("id").to_pylist(), frame.column("text")
             for part in batches(texts):
-                ids, bound = coder.encode(texts[part])
+                ids, bound = coder.encode(texts[part].to_pylist())
                 for name, a, b in zip(names[part], bound[:-1].tolist(), bound[1:].tolist()):
                     for start, length in _pieces(b - a, capacity):
                         crc = zlib.crc32(ids[a + start:a + start + length].tobytes())
