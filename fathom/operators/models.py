@@ -174,6 +174,23 @@ def run_trials(features: DataFrame, trials: Sequence[tuple[int, float]],
 # Random search
 # ---------------------------------------------------------------------------------------------
 
+def draw_trials(sweeps: DataFrame, n: int = 40, seed: int = 2024) -> DataFrame:
+    """``n`` repeatable draws for every ``sweep_name`` from the whole search space of the sequence model: a choice of training steps, layer
+    sizes log-uniform in whole numbers, and uniform rates."""
+    trials = sweeps.select("sweep_name").distinct().withColumn("trial_no", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+
+    def draw(name: str):
+        return unit_uniform(F.lit(seed), F.col("sweep_name"), F.col("trial_no"), F.lit(name))
+
+    def units(name: str):
+        return F.round(F.exp(np.log(16.0) + draw(name) * float(np.log(256 / 16)))).cast("int").alias(name)
+
+    return trials.select(
+        "sweep_name", "trial_no", (40_000 + 5_000 * F.floor(draw("total_steps") * 4)).cast("bigint").alias("total_steps"),
+        units("dense_units"), units("lstm_units"), (0.2 + draw("dropout_rate") * 0.6).alias("dropout_rate"),
+        (0.001 + draw("regularization_factor") * 0.009).alias("regularization_factor"))
+
+
 def sample_trials(spark: SparkSession, n: int, seed: int = 2024) -> DataFrame:
     """``n`` trial configurations drawn repeatably from the search space: L2 penalty
     log-uniform on [1e-4, 1e-1] and iterations quantised-uniform on 20-200 in steps of 20."""

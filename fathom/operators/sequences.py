@@ -78,11 +78,15 @@ def clean_intervals(segments: DataFrame, act_range: tuple[int, int] = ACTIVITY_I
             .select("seg_no", "exp_id", "user_id", "act_id", "seg_start", "seg_end"))
 
 
-def _binned_intervals(intervals: DataFrame, inclusive_end: bool, width: int) -> DataFrame:
+def _binned_intervals(intervals: DataFrame, samples: DataFrame, inclusive_end: bool,
+                      width: int) -> DataFrame:
+    """One row per interval and position bin that it overlaps, within the bins that its recording has."""
+    extent = samples.groupBy("exp_id").agg(F.min("pos_bin").alias("_lo"), F.max("pos_bin").alias("_hi"))
     last = F.col("seg_end") if inclusive_end else F.col("seg_end") - 1
-    first_bin, last_bin = pos_bin(F.col("seg_start"), width), pos_bin(last, width)
+    first_bin = F.greatest(pos_bin(F.col("seg_start"), width), "_lo")
+    last_bin = F.least(pos_bin(last, width), "_hi")
     nonempty = F.col("seg_start") <= last
-    return (intervals.where(nonempty)
+    return (intervals.where(nonempty).join(extent, "exp_id").where(first_bin <= last_bin)
             .select("exp_id", "seg_no", "act_id", "seg_start", "seg_end",
                     F.explode(F.sequence(first_bin, last_bin)).alias("pos_bin")))
 
@@ -95,8 +99,9 @@ def label_by_interval(samples: DataFrame, segments: DataFrame, keep_bin: bool =
     The range join is an equi-join on ``(exp_id, pos_bin)`` plus the range predicate, so a long
     recording is spread over many keys.
     """
-    bins = _binned_intervals(clean_intervals(segments), inclusive_end=False, width=width)
-    s = _with_bin(samples, width).alias("s")
+    binned = _with_bin(samples, width)
+    bins = _binned_intervals(clean_intervals(segments), binned, inclusive_end=False, width=width)
+    s = binned.alias("s")
     i = bins.alias("i")
     joined = s.join(i, (F.col("s.exp_id") == F.col("i.exp_id"))
                     & (F.col("s.pos_bin") == F.col("i.pos_bin"))
@@ -115,8 +120,9 @@ def label_timeline(samples: DataFrame, segments: DataFrame, fill: int = -1,
     """Label every sample with the interval ``seg_start <= pos <= seg_end`` of largest
     ``seg_no`` covering it, or ``fill`` when none does.  The aggregation after the join is
     keyed by a superset of the join key, so it needs no second shuffle."""
-    bins = _binned_intervals(clean_intervals(segments), inclusive_end=True, width=width)
-    s = _with_bin(samples, width).alias("s")
+    binned = _with_bin(samples, width)
+    bins = _binned_intervals(clean_intervals(segments), binned, inclusive_end=True, width=width)
+    s = binned.alias("s")
     i = bins.alias("i")
     joined = s.join(i, (F.col("s.exp_id") == F.col("i.exp_id"))
                     & (F.col("s.pos_bin") == F.col("i.pos_bin"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from fathom.operators import leakage
 from fathom.operators import sequences as seq
-from fathom.session import job_path
+from fathom.session import job_path, run_path
 from fathom.sources import raw_text as raw
 from fathom.sources.store import materialize_once, read_stored, write_and_read, write_table
 from fathom.tables import read_table
@@ -141,14 +142,14 @@ def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_sensor_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed samples parsed from raw sensor log lines; invalid lines are quarantined."""
     samples, rejects = raw.scan_sensor_logs(_raw_lines(spark, data_dir))
-    write_table(rejects, job_path(spark, "scan_sensor_logs", "rejects"))
+    write_table(rejects, run_path(spark, "scan_sensor_logs", "rejects"))
     return samples
 
 
 def scan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled intervals parsed from raw labels-file lines; bad lines are quarantined."""
     intervals, rejects = raw.scan_segments(_raw_lines(spark, data_dir))
-    write_table(rejects, job_path(spark, "scan_segments", "rejects"))
+    write_table(rejects, run_path(spark, "scan_segments", "rejects"))
     return intervals
 
 
@@ -216,7 +217,7 @@ def prepare_show_windows(spark: SparkSession, data_dir: str, show_exp: int = 50,
     aligned = seq.align_sensors(readings, keep_bin=True)
     steps = seq.zscore(seq.concat_segments(seq.label_by_interval(aligned, segments, keep_bin=True)))
     show = seq.tumbling_windows(steps.select(*STEP_COLUMNS), length)
-    path = job_path(spark, "prepare_show_windows", f"exp_{show_exp}_len_{length}")
+    path = run_path(spark, "prepare_show_windows", f"exp_{show_exp}_len_{length}")
     return write_and_read(show, path)
 
 
@@ -231,8 +232,8 @@ def prepare_windows_from_raw(spark: SparkSession, data_dir: str,
     lines = _raw_lines(spark, data_dir)
     samples, sample_rejects = raw.scan_sensor_logs(lines)
     intervals, interval_rejects = raw.scan_segments(lines)
-    base = job_path(spark, "prepare_windows_from_raw")
-    write_table(sample_rejects.unionByName(interval_rejects), f"{base}/quarantine")
+    base = run_path(spark, "prepare_windows_from_raw")
+    write_table(sample_rejects.unionByName(interval_rejects).unionByName(raw.unparsed_class_names(lines)), f"{base}/quarantine")
     write_table(raw.missing_sensor_files(lines), f"{base}/missing_sensor_files")
     write_table(raw.scan_class_names(lines), f"{base}/class_names")
     steps, windows, _ = _prepare_windows(raw.samples_as_readings(samples),
@@ -241,3 +242,13 @@ def prepare_windows_from_raw(spark: SparkSession, data_dir: str,
     stored = write_and_read(windows, f"{base}/windows", partition_by=["split"])
     steps.unpersist()
     return stored
+
+
+def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose experiments fall into more than one split."""
+    return leakage.users_across_splits(read_table(spark, data_dir, "recordings"))
+
+
+def window_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sliding window, its main label, that label's share and the number of label changes."""
+    return leakage.window_purity(sliding_windows(spark, data_dir))

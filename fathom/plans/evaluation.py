@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fathom.operators import metrics as m
 from fathom.operators import sequence_eval as se
 from fathom.operators import sequences as seq
-from fathom.session import job_path
+from fathom.operators import trust
+from fathom.session import run_path
 from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
 
@@ -92,14 +93,14 @@ def evaluate_grading_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = _predictions(spark, data_dir)
     scored = m.scored_rows(predictions)
     report = m.grading_report(scored, predictions)
-    write_table(m.confusion_matrix(scored), job_path(spark, "evaluate_grading_model", "confusion"))
-    return write_and_read(report, job_path(spark, "evaluate_grading_model", "report"))
+    write_table(m.confusion_matrix(scored), run_path(spark, "evaluate_grading_model", "confusion"))
+    return write_and_read(report, run_path(spark, "evaluate_grading_model", "report"))
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scored windows with valid tensor shapes; invalid ones are quarantined."""
     valid, rejects = se.read_examples(read_table(spark, data_dir, "window_scores"))
-    write_table(rejects, job_path(spark, "read_examples", "rejects"))
+    write_table(rejects, run_path(spark, "read_examples", "rejects"))
     return valid
 
 
@@ -120,7 +121,7 @@ def evaluate_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pred_named = named.withColumnRenamed("class_id", "y_pred") \
         .withColumnRenamed("class_name", "pred_name")
     cells = confusion.join(true_named, "y_true", "left").join(pred_named, "y_pred", "left")
-    base = job_path(spark, "evaluate_activity_model")
+    base = run_path(spark, "evaluate_activity_model")
     write_table(cells, f"{base}/confusion")
     write_table(se.activity_rates(cells), f"{base}/rates")
     return se.activity_accuracy(flat)
@@ -144,3 +145,18 @@ def sequence_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean clipped per-step cross-entropy per run."""
     flat = se.flatten_windows(_valid_windows(spark, data_dir), keep_probs=True)
     return se.sequence_cross_entropy(flat)
+
+
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability against observed rate, in bins of a tenth."""
+    return trust.calibration_bins(_scored(spark, data_dir))
+
+
+def screening_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each binary model's referral threshold for 90% of positive validation rows, and its rates on both splits."""
+    return trust.screening_threshold(_scored(spark, data_dir))
+
+
+def compare_grading_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two image models on the examples that both scored."""
+    return trust.compare_models(_scored(spark, data_dir))

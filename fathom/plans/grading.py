@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fathom.operators import manifest as mf
 from fathom.operators import sampling
+from fathom.session import run_path
+from fathom.sources.store import write_table
 from fathom.tables import read_table
 
 SPLIT_FRACTION = 0.142857
@@ -107,8 +109,9 @@ def nth_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest rows with the id of their image; rows without one are rejected."""
-    matched, _ = mf.attach_images(_manifest(spark, data_dir), _images(spark, data_dir))
+    """Manifest rows with the id of their image; rows without one go to a stored rejects table."""
+    matched, rejects = mf.attach_images(_manifest(spark, data_dir), _images(spark, data_dir))
+    write_table(rejects, run_path(spark, "attach_images", "rejects"))
     return matched
 
 

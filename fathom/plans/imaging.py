@@ -10,7 +10,7 @@ from fathom.operators import explain as ex
 from fathom.operators import images as im
 from fathom.operators import manifest as mf
 from fathom.operators import sampling
-from fathom.session import job_path
+from fathom.session import run_path
 from fathom.sources.image_files import image_store_files
 from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
@@ -59,7 +59,7 @@ def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-channel RGB pixel tables; unreadable images are reported in a side table."""
     decoded, rejects = im.decode_images(_images(spark, data_dir))
-    write_table(rejects, job_path(spark, "decode_images", "unreadable"))
+    write_table(rejects, run_path(spark, "decode_images", "unreadable"))
     return decoded
 
 
@@ -103,12 +103,15 @@ def overlay_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_gradings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick test examples per class, reduce their activations to heat maps and overlay them."""
+    """Pick test examples per class among those with activations, reduce these to heat maps and overlay
+    them: by default the first two of each class."""
     manifest = read_table(spark, data_dir, "grade_manifest")
     test = mf.binarize_label(mf.tail_split(manifest, SPLIT_FRACTION)) \
         .where((F.col("split") == "test") & F.col("label").isNotNull())
-    picks = sampling.nth_per_class(test)
-    chosen = picks.join(mf.image_ids_by_name(_images(spark, data_dir)), "image_name")
+    names = mf.image_ids_by_name(_images(spark, data_dir)).join(
+        read_table(spark, data_dir, "activations").select("image_id").distinct(), "image_id", "left_semi")
+    picks = sampling.nth_per_class(test.join(names, "image_name", "left_semi"), ((0, 1), (0, 2), (1, 1), (1, 2)))
+    chosen = picks.join(names, "image_name")
     ids = chosen.select("image_id").distinct()
     activations = read_table(spark, data_dir, "activations").join(ids, "image_id", "left_semi")
     decoded = _decoded(spark, data_dir).join(ids, "image_id", "left_semi")
@@ -142,7 +145,7 @@ def prepare_grading_examples(spark: SparkSession, data_dir: str, task: str = "bi
     prepared = im.preprocess_images(decoded, size)
     examples = rows.join(prepared, "image_id").select(
         "row_no", "split", "label", "image_id", "height", "width", "pixels")
-    base = job_path(spark, "prepare_grading_examples", f"{task}_{size}")
+    base = run_path(spark, "prepare_grading_examples", f"{task}_{size}")
     stored = write_and_read(examples, f"{base}/examples", partition_by=["split"])
     write_table(null_grade.unionByName(missing.select("row_no", "csv_name", "image_name", "grade",
                                                       "reason")).unionByName(bad_image),

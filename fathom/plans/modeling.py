@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from fathom.operators import models as md
 from fathom.operators import sequences as seq
 from fathom.plans.activity import STEP_COLUMNS
-from fathom.session import job_path
+from fathom.session import run_path
 from fathom.sources.store import write_and_read
 from fathom.tables import read_table
 
-SWEEP_TRIALS = 6
+SWEEP_TRIALS = 40
 TRIAL_THREADS = 6
 
 
@@ -58,12 +58,12 @@ def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = []
     for head in md.HEADS:
         model, summary = md.fit_head(features, head)
-        model.write().overwrite().save(job_path(spark, "fit_head", head))
+        model.write().save(run_path(spark, "fit_head", head))
         summaries.append(summary)
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
-    return write_and_read(out, job_path(spark, "fit_head", "summary"))
+    return write_and_read(out, run_path(spark, "fit_head", "summary"))
 
 
 def run_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,8 @@ def sweep_activity_model(spark: SparkSession, data_dir: str, n_trials: int = SWE
                                       "n_val bigint, val_accuracy double")
     best = max(rows, key=lambda r: (-1.0 if r[4] is None else r[4], -r[0]))[0] if rows else None
     return log.withColumn("is_best", F.col("trial_id") == F.lit(best))
+
+
+def sample_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 40 random trials of every recorded sweep."""
+    return md.draw_trials(read_table(spark, data_dir, "train_runs"))

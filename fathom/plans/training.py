@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fathom.operators import training_log as tl
-from fathom.session import job_path
+from fathom.session import run_path
 from fathom.sources.store import write_and_read
 from fathom.tables import read_table
 
@@ -20,7 +20,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log resolved to one row per run and step (latest attempt), stored as a table."""
-    return write_and_read(_compact(spark, data_dir), job_path(spark, "compact_training_log", "log"))
+    return write_and_read(_compact(spark, data_dir), run_path(spark, "compact_training_log", "log"))
 
 
 def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

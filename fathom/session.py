@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +63,13 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "fathom", *[p.strip("/") for p in parts]])
 
 
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder below ``job_path`` for what one run stores.  Its name starts with the UTC time, so the
+    latest run sorts last; nothing that an earlier or concurrent run stored is touched."""
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{job_path(spark, *parts)}/{run}"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

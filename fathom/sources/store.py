@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from fathom.session import input_fingerprint, path_exists
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path`` (optionally partitioned) and return the path."""
+                mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet at ``path`` (optionally partitioned) and return the path.  A path that is
+    already in use is an error: stored tables may still be read."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,12 +40,13 @@ def materialize_once(spark: SparkSession, base: str, inputs: list[DataFrame], pa
 
     The fingerprint covers every parameter and every input file's name, size and modification
     time, so changed parameters or inputs always rebuild instead of reusing stale output.
-    ``build(path)`` writes the output; it is complete once ``_DONE`` exists below it.
+    ``build(path)`` writes the output to a new folder, which counts once it is listed in ``done``; a build that
+    broke off is never read, and of two that ran at once every reader takes the same one.
     """
     path = f"{base.rstrip('/')}/{input_fingerprint(spark, inputs, params)}"
-    marker = f"{path}/_DONE"
+    marker = f"{path}/done"
     if not path_exists(spark, marker):
-        build(path)
-        spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite") \
-            .parquet(marker)
-    return path
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        build(f"{path}/{attempt}")
+        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(marker)
+    return f"{path}/{spark.read.schema('attempt string').parquet(marker).agg({'attempt': 'min'}).first()[0]}"
