@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from . import shared_windows
 from .words import Words, batches
@@ -69,6 +70,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                  pa.array(before, pa.int64()), pa.array(removed, pa.int64())],
                 ["id", "text", "n_words", "n_removed"])
 
-    return (rows.join(repeats, "id", "left")
-            .mapInArrow(cut, "id long, text string, n_words long, n_removed long")
-            .withColumnRenamed("id", id_col))
+    # the same filter as in the search, so that one shuffle of the texts serves both
+    joined = rows.where("id is not null").join(repeats, "id", "left")
+    nameless = rows.where("id is null").withColumn("shared", F.lit(None).cast("binary"))
+    left = [part.mapInArrow(cut, "id long, text string, n_words long, n_removed long") for part in (joined, nameless)]
+    return left[0].unionByName(left[1]).withColumnRenamed("id", id_col)
