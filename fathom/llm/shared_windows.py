@@ -46,6 +46,15 @@ def _compare(hashes: np.ndarray, ids: np.ndarray, later_only: bool):
     return (hashes[hit], ids[hit]), (hashes[start], ids[start])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: neighbouring ids and sorted hashes share theirs, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(p, dtype=np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for p in parts])
+
+
 def _split(bucket: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
     """One tuple (bucket, bytes of each value) for every bucket."""
     if len(bucket):
@@ -53,7 +62,7 @@ def _split(bucket: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
         start, length = _runs(bucket[order])
         values = [v[order] for v in values]
         for a, n in zip(start.tolist(), length.tolist()):
-            yield int(bucket[order[a]]), *(v[a:a + n].tobytes() for v in values)
+            yield int(bucket[order[a]]), *(_packed(v[a:a + n]) for v in values)
 
 
 def _bucket(values: np.ndarray, n: int) -> np.ndarray:
@@ -70,8 +79,7 @@ def _find(posts: DataFrame, later_only: bool, buckets: int) -> DataFrame:
     """Per document, the hashes that it shares."""
     def judge(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-            hashes, ids = (np.frombuffer(b"".join(r[i] for r in held), dtype=t)
-                           for i, t in ((0, "<u8"), (1, "<i8")))
+            hashes, ids = (_unpacked([r[i] for r in held], t) for i, t in ((0, "<u8"), (1, "<i8")))
             (hashes, ids), _ = _compare(hashes, ids, later_only)
             if rows := list(_split(_bucket(ids, buckets), ids, hashes)):
                 yield _frame(rows, ["bucket", "ids", "hashes"])
@@ -92,7 +100,7 @@ def _find(posts: DataFrame, later_only: bool, buckets: int) -> DataFrame:
 
     def gather(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def documents(held: list[tuple]) -> pa.RecordBatch:
-            ids, hashes = (np.frombuffer(b"".join(r[i] for r in held), dtype=t) for i, t in ((0, "<i8"), (1, "<u8")))
+            ids, hashes = (_unpacked([r[i] for r in held], t) for i, t in ((0, "<i8"), (1, "<u8")))
             order = np.lexsort((hashes, ids))
             ids, hashes = ids[order], hashes[order]
             start, length = _runs(ids)
@@ -162,7 +170,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, n: int, sample
     Every window of ``n`` words must have a sampled hash among its first ``reach`` words, and equal windows an
     equal one there.
     """
-    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def whole_windows(words: Words, known: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
