@@ -170,7 +170,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, n: int, sample
     Every window of ``n`` words must have a sampled hash among its first ``reach`` words, and equal windows an
     equal one there.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def whole_windows(words: Words, known: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
