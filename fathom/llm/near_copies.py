@@ -16,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -91,15 +91,16 @@ def neighbourhoods(signed: DataFrame, matches: int) -> DataFrame:
     return (posts.join(heads.where("n > 1"), "value").select((-F.col("head.col2")).alias("head"), "id").distinct())
 
 
-def _links(first: np.ndarray, hashes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets with at least ``percent`` of their union in common, enough to connect all that are connected.  Sets that are similar
-    to set 0 are compared with the others only from the other side."""
+def _links(first: np.ndarray, hashes: np.ndarray, percent: int, asking: int) -> list[tuple[int, int]]:
+    """Pairs of sets with at least ``percent`` of their union in common, from comparing the first ``asking`` sets with all.
+
+    If all sets ask, those that are similar to set 0 are connected through it, and are compared only with the sets that are not."""
     size = np.diff(first)
     owner = np.repeat(np.arange(len(size)), size)
     order = np.argsort(hashes, kind="stable")
     ordered, owners = hashes[order], owner[order]
     linked, out = np.zeros(len(size), dtype=bool), []
-    for i in range(len(size)):
+    for i in range(asking):
         if linked[i]:
             continue
         own = hashes[first[i]:first[i + 1]]
@@ -110,40 +111,67 @@ def _links(first: np.ndarray, hashes: np.ndarray, percent: int) -> list[tuple[in
         close = 100 * both >= percent * (size + size[i] - both)
         close[i] = False
         out += [(i, int(j)) for j in np.flatnonzero(close)]
-        if i == 0:
+        if i == 0 and asking == len(size):
             linked = close
     return out
 
 
-def confirmed_links(docs: DataFrame, near: DataFrame, signed: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges (``a``, ``b``) between texts that are similar on their full sets.
-
-    A neighbourhood with more shingles than one task should hold is dealt into several, each with its head.  Texts of different parts
-    that are similar to each other but not to the head share a value that is rare in the neighbourhood, so they also meet under another head.
-    """
-    sized = near.join(signed.select("id", "n_shingles"), "id")
-    parts = sized.groupBy("head").agg(F.ceil(F.sum("n_shingles") / _CROWD).cast("int").alias("parts"))
-    members = (sized.join(parts, "head")
-               .withColumn("part", F.explode(F.when(F.col("id") == F.col("head"), F.sequence(F.lit(0), F.col("parts") - 1))
-                                             .otherwise(F.array(F.pmod(F.xxhash64("id"), "parts").cast("int")))))
-               .select("id", "head", "part"))
-
+def _compared(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) found within each (``head``, ``part``) of ``members``.  Texts with ``asks`` are compared with all of their part."""
     def compare(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groups(frames, 2):
-            ids = [r[1] for r in rows]
+            _, asks, ids, texts = zip(*rows)
             sets = []
-            for part in batches([r[2] for r in rows]):
-                hashes, first = shingles([r[2] for r in rows[part]], n)
+            for part in batches(texts):
+                hashes, first = shingles(texts[part], n)
                 sets += [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
             first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            if pairs := _links(first, np.concatenate(sets), percent):
+            if pairs := _links(first, np.concatenate(sets), percent, sum(asks)):
                 yield pa.RecordBatch.from_arrays([pa.array([ids[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (docs.join(members, "id").select("head", "part", (F.col("id") != F.col("head")).alias("other"), "id", "text")
-            .repartition("head", "part").sortWithinPartitions("head", "part", "other", "id")
+    return (docs.join(members, "id").select("head", "part", F.when(F.col("id") == F.col("head"), 0).when(F.col("asks"), 1)
+                                            .otherwise(2).alias("place"), "asks", "id", "text")
+            .repartition("head", "part").sortWithinPartitions("head", "part", "place", "id")
             .mapInArrow(compare, "a long, b long"))
 
 
+def confirmed_links(docs: DataFrame, near: DataFrame, signed: DataFrame, n: int, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all texts of a neighbourhood that are similar on their full sets.
+
+    A neighbourhood with more shingles than one task should hold is dealt into parts, each with its head.  Texts of different
+    parts that are similar to the head are connected through it.  Only those that are not are then compared with the other parts too.
+    """
+    sized = stored(near.join(signed.select("id", "n_shingles"), "id"), "neighbourhoods")
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("head").agg(F.ceil(F.sum("n_shingles") / _CROWD).cast("int").alias(name))
+
+    def part_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), count).cast("int")
+
+    def all_of(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    dealt = sized.join(parts(sized, "parts"), "head")
+    members = (dealt.withColumn("part", F.explode(F.when(F.col("id") == F.col("head"), all_of("parts"))
+                                                  .otherwise(F.array(part_of("parts")))))
+               .select("id", "head", "part", F.lit(True).alias("asks")))
+    links = _compared(docs, members, n, percent)
+    crowded = dealt.where("parts > 1 and id != head")
+    if crowded.isEmpty():
+        return links
+    links = stored(links, "links")
+    apart = crowded.join(links.select(F.col("a").alias("head"), F.col("b").alias("id")), ["head", "id"], "left_anti")
+    apart = stored(apart, "apart")
+    askers = apart.join(parts(apart, "asking"), "head")
+    # every part of those that ask meets every part of the neighbourhood
+    asked = (crowded.join(askers.select("head", "asking").distinct(), "head").withColumn("by", F.explode(all_of("asking")))
+             .select("id", "head", (part_of("parts") + F.col("parts") * F.col("by")).alias("part"), F.lit(False).alias("asks")))
+    askers = (askers.withColumn("other", F.explode(all_of("parts")))
+              .select("id", "head", (F.col("other") + F.col("parts") * part_of("asking")).alias("part"), F.lit(True).alias("asks")))
+    return links.union(_compared(docs, askers.union(asked), n, percent))
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                       percent: int = 80) -> DataFrame:
     """Per row ``id_col`` (as long), ``n_shingles``, ``component_id`` and ``kept``.

@@ -138,7 +138,9 @@ def test_long_repeated_spans_are_located(docs, rows, nothing):
     assert repeated_spans.repeated_spans(nothing).count() == 0
 
 
-def test_near_copies_form_the_components_of_all_links(docs, rows, nothing):
+@pytest.mark.parametrize("crowd", [2_000_000, 150])
+def test_near_copies_form_the_components_of_all_links(docs, rows, nothing, crowd, monkeypatch):
+    monkeypatch.setattr(near_copies, "_CROWD", crowd)
     sets = {}
     for i, text, *_ in rows:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -155,6 +157,21 @@ def test_near_copies_form_the_components_of_all_links(docs, rows, nothing):
     assert near_copies.group_near_copies(nothing).count() == 0
 
 
+def test_texts_far_from_the_head_of_a_crowded_neighbourhood_are_still_linked(spark, monkeypatch):
+    """Twelve pairs of near copies that all meet under one head, which is similar to none of them."""
+    monkeypatch.setattr(near_copies, "_CROWD", 100)
+    draw = random.Random(3)
+    texts = [(0, " ".join(str(draw.random()) for _ in range(60)))]
+    for i in range(1, 25, 2):
+        words = [str(draw.random()) for _ in range(60)]
+        texts += [(i, " ".join(words)), (i + 1, " ".join(words[1:]))]
+    docs = spark.createDataFrame(texts, "id long, text string")
+    near = docs.selectExpr("0L AS head", "id")
+    signed = near_copies.signatures(docs, 5)
+    links = near_copies.confirmed_links(docs, near, signed, 5, 85)
+    assert {(min(r), max(r)) for r in links.collect()} - {(i, i) for i in range(25)} == {(i, i + 1) for i in range(1, 25, 2)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 180)] + [(7, 7)]
     random.Random(1).shuffle(edges)
