@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from .words import Words, batches, mix, window_hashes
 COORDINATES = 48
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES).astype(np.uint64) | np.uint64(1)
 _CROWD = 2_000_000  # shingles that are compared in one group at most
+_ID_BITS = 1 << 26  # size of the filter that tells which texts are compared at all
 
 
 def least_matches(percent: int, missed: float = 1 / 30_000) -> int:
@@ -116,6 +118,26 @@ def _links(first: np.ndarray, hashes: np.ndarray, percent: int, asking: int) ->
     return out
 
 
+def among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` ``members`` may have, so that only their texts are shuffled.  The filter sent to the tasks has a fixed size; the
+    fuller it is, the more other rows stay, which a join removes."""
+    def slot() -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(_ID_BITS))
+
+    bits = (members.select(slot().alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())  # at most _ID_BITS / 64 rows
+    filled = np.zeros(_ID_BITS // 64, dtype=np.int64)
+    filled[bits["word"]] = bits["bits"]
+    known = rows.sparkSession.sparkContext.broadcast(filled)
+
+    @F.pandas_udf("boolean")
+    def inside(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((known.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return rows.where("id is not null").where(inside(slot()))
+
+
 def _compared(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) found within each (``head``, ``part``) of ``members``.  Texts with ``asks`` are compared with all of their part."""
     def compare(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +151,7 @@ def _compared(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
             if pairs := _links(first, np.concatenate(sets), percent, sum(asks)):
                 yield pa.RecordBatch.from_arrays([pa.array([ids[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (docs.join(members, "id").select("head", "part", F.when(F.col("id") == F.col("head"), 0).when(F.col("asks"), 1)
+    return (among(docs, members).join(members, "id").select("head", "part", F.when(F.col("id") == F.col("head"), 0).when(F.col("asks"), 1)
                                             .otherwise(2).alias("place"), "asks", "id", "text")
             .repartition("head", "part").sortWithinPartitions("head", "part", "place", "id")
             .mapInArrow(compare, "a long, b long"))
