@@ -55,40 +55,49 @@ def score_examples(features: DataFrame, make_model=None, batch_size: int = 256,
     return scored.select("feature_id", "split", "scores", pred.alias("pred"))
 
 
-def step_softmax_model(n_channels: int = 6, n_classes: int = 12,
-                       length: int = 250) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
-    """A fixed stand-in sequence model: per step, the softmax of a fixed linear map of the
-    channels (weights ``cos((c + 1) (k + 1))``).  Replace with a trained model's factory."""
-    def make() -> Callable[[np.ndarray], np.ndarray]:
-        c = np.arange(1, n_classes + 1, dtype=np.float64)[:, None]
-        k = np.arange(1, n_channels + 1, dtype=np.float64)[None, :]
-        weights = np.cos(c * k)
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            steps = np.nan_to_num(x.reshape(-1, length, n_channels))
-            logits = steps @ weights.T
-            logits -= logits.max(axis=-1, keepdims=True)
-            probs = np.exp(logits)
-            probs /= probs.sum(axis=-1, keepdims=True)
-            return probs.reshape(x.shape[0], -1)
-        return predict
-    return make
-
-
-def score_windows(windows: DataFrame, make_model=None, batch_size: int = 64, length: int = 250,
+def sequence_layers(weights: DataFrame) -> dict[str, np.ndarray]:
+    """The matrices of one stored sequence model, by layer.  A model fits in memory, as every task holds it."""
+    rows: dict[str, dict[int, list[float]]] = {}
+    for r in weights.select("layer", "row_no", "weights").collect():
+        rows.setdefault(r["layer"], {})[r["row_no"]] = r["weights"]
+    return {layer: np.array([by_row[i] for i in sorted(by_row)]) for layer, by_row in rows.items()}
+
+
+def bidirectional_lstm(layers: dict[str, np.ndarray], length: int = 250) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
+    """A sequence model giving class probabilities for each step: an LSTM in both directions, a dense ReLU layer and a softmax,
+    in double precision.  The columns of a direction's matrices are four equal blocks: input gate, forget gate, candidate, output gate."""
+    def run(x: np.ndarray, side: str) -> np.ndarray:
+        state = layers[f"{side}_state"]
+        units = state.shape[0]
+        inputs = x @ layers[f"{side}_input"] + layers[f"{side}_bias"]
+        h = c = np.zeros((x.shape[0], units))
+        out = np.empty((x.shape[0], length, units))
+        for t in range(length) if side == "fwd" else reversed(range(length)):
+            z = inputs[:, t] + h @ state
+            gate_in, forget, gate_out = (0.5 + 0.5 * np.tanh(z[:, k * units:(k + 1) * units] / 2) for k in (0, 1, 3))
+            c = forget * c + gate_in * np.tanh(z[:, 2 * units:3 * units])
+            h = gate_out * np.tanh(c)
+            out[:, t] = h
+        return out
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        steps = x.astype(np.float64).reshape(x.shape[0], length, -1)
+        both = np.concatenate([run(steps, "fwd"), run(steps, "bwd")], axis=2)
+        logits = np.maximum(both @ layers["dense"] + layers["dense_bias"], 0) @ layers["output"] + layers["output_bias"]
+        probs = np.exp(logits - logits.max(axis=2, keepdims=True))
+        return (probs / probs.sum(axis=2, keepdims=True)).reshape(x.shape[0], -1)
+    return lambda: predict
+
+
+def score_windows(windows: DataFrame, make_model, batch_size: int = 256, length: int = 250,
                   n_channels: int = 6, n_classes: int = 12) -> DataFrame:
-    """Per-step class probabilities for every window from a sequence model factory mapping a
-    ``(batch, length * channels)`` array to ``(batch, length * classes)`` probabilities."""
-    make_model = make_model or step_softmax_model(n_channels, n_classes, length)
-    scorer = predict_batch_udf(make_model, return_type=ArrayType(DoubleType()),
-                               batch_size=batch_size,
+    """The windows with ``probs``, each step's class probabilities, instead of ``features``.  ``make_model`` returns a function from
+    a ``(batch, length * channels)`` array to ``(batch, length * classes)`` probabilities; null channels count as 0."""
+    scorer = predict_batch_udf(make_model, return_type=ArrayType(DoubleType()), batch_size=batch_size,
                                input_tensor_shapes=[[length * n_channels]])
     flat = F.transform(F.flatten("features"), lambda v: F.coalesce(v, F.lit(0.0)))
-    scored = windows.withColumn("_p", scorer(flat))
-    probs = F.transform(F.sequence(F.lit(0), F.lit(length - 1)),
-                        lambda t: F.slice("_p", t * n_classes + 1, n_classes))
-    keys = [c for c in ("exp_id", "win_no", "split") if c in windows.columns]
-    return scored.select(*keys, "labels", probs.alias("probs"))
+    probs = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda t: F.slice("_p", t * n_classes + 1, n_classes))
+    return windows.withColumn("_p", scorer(flat)).select(*[c for c in windows.columns if c != "features"], probs.alias("probs"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -3,8 +3,7 @@
 Recordings are keyed by ``exp_id`` and sample position ``pos``.  One recording may be far longer
 than the others, so nothing here partitions by the recording alone.  Samples are hash-partitioned
 by ``(exp_id, pos_bin)`` with ``pos_bin = floor(pos / POS_BIN_WIDTH)``; the interval join runs on
-that key, per-recording statistics are aggregated map-side and joined back, and step numbering
-uses the blocked ranks of ``fathom.operators.ranking``.
+that key, and step numbers and per-recording statistics come from one small row per block.
 """
 
 from __future__ import annotations
@@ -157,27 +156,51 @@ def concat_segments(labelled: DataFrame, width: int = POS_BIN_WIDTH) -> DataFram
     return ranked.select("exp_id", "step", "seg_no", "pos", "label", *CHANNELS)
 
 
-def zscore(steps: DataFrame, channels: Sequence[str] = CHANNELS,
-           keys: Sequence[str] = ("exp_id",)) -> DataFrame:
-    """``(x - mean) / sample deviation`` per experiment and channel over all its steps.
-
-    Null where ``x`` is null, where the deviation is 0 or where the channel has fewer than two
-    values.  Statistics are aggregated map-side into one small row per experiment and joined
-    back; adaptive execution broadcasts that table when it is small.
-    """
-    keys = list(keys)
-    aggs = []
-    for c in channels:
-        aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}")]
-    stats = steps.groupBy(*keys).agg(*aggs)
-    joined = steps.join(stats, keys)
-    normalised = []
-    for c in channels:
-        m, s = F.col(f"_m_{c}"), F.col(f"_s_{c}")
-        normalised.append(F.when(s.isNotNull() & (s != 0), (F.col(c) - m) / s)
-                          .cast("double").alias(c))
-    others = [c for c in steps.columns if c not in channels and c not in keys]
-    return joined.select(*keys, *others, *normalised)
+def _block_statistics(rows: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    """Per block of an experiment: its steps before the block, all its steps, and each channel's mean and sample deviation over
+    the experiment (null where fewer than two values differ).  The rows are aggregated once; all else works on one row per block."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in CHANNELS:
+        aggs += [F.count(c).alias(f"_n_{c}"), F.avg(c).alias(f"_a_{c}"), (F.var_pop(c) * F.count(c)).alias(f"_q_{c}"),
+                 F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+    experiment = Window.partitionBy("exp_id")
+    before = experiment.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    means = [F.try_divide(F.sum(F.col(f"_n_{c}") * F.col(f"_a_{c}")).over(experiment), F.sum(f"_n_{c}").over(experiment)).alias(f"_m_{c}")
+             for c in CHANNELS]
+    centred = rows.groupBy("exp_id", *blocks).agg(*aggs).select(
+        "*", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(experiment).alias("n_steps"), *means)
+    deviations = []
+    for c in CHANNELS:
+        offset = F.col(f"_a_{c}") - F.col(f"_m_{c}")
+        squares = F.sum(F.col(f"_q_{c}") + F.col(f"_n_{c}") * offset * offset).over(experiment)
+        varies = F.max(f"_hi_{c}").over(experiment) > F.min(f"_lo_{c}").over(experiment)
+        deviations.append(F.when(varies, F.sqrt(F.try_divide(squares, F.sum(f"_n_{c}").over(experiment) - 1))).alias(f"_s_{c}"))
+    return centred.select("exp_id", *blocks, "_before", "n_steps", *[f"_m_{c}" for c in CHANNELS], *deviations)
+
+
+def _normalised() -> list[Column]:
+    return [F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}")).cast("double").alias(c) for c in CHANNELS]
+
+
+def zscore(steps: DataFrame, width: int = POS_BIN_WIDTH) -> DataFrame:
+    """``(x - mean) / sample deviation`` per experiment and channel over all its steps; null where ``x`` is null, where the
+    deviation is 0 or where the channel has fewer than two values."""
+    binned = steps.withColumn("_bin", pos_bin("step", width))
+    others = [c for c in steps.columns if c not in CHANNELS]
+    return binned.join(_block_statistics(binned, ["_bin"]), ["exp_id", "_bin"]).select(*others, *_normalised())
+
+
+def normalised_steps(rows: DataFrame, order: Sequence[str] = ("seg_no", "pos"), blocks: Sequence[str] = ("seg_no", "pos_bin"),
+                     width: int = POS_BIN_WIDTH) -> DataFrame:
+    """``concat_segments`` and ``zscore`` in one pass: samples numbered as ``step`` in ``order``, their channels normalised,
+    and the experiment's number of steps.  Numbers and statistics reach the samples in one join by block, which also
+    spreads a long recording over many tasks."""
+    binned = _with_bin(rows, width)
+    keys = ["exp_id", *blocks]
+    step = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    others = [c for c in rows.columns if c not in CHANNELS and c != "exp_id"]
+    return (binned.join(_block_statistics(binned, blocks), keys)
+            .select("exp_id", step.cast("bigint").alias("step"), *others, "n_steps", *_normalised()))
 
 
 def select_recording(steps: DataFrame, exp_id: int = 50) -> DataFrame:
@@ -222,6 +245,21 @@ def sliding_windows(steps: DataFrame, length: int = WINDOW_LENGTH,
     return _pack_windows(window_steps(steps, length, shift), length)
 
 
+def covering_windows(steps: DataFrame, length: int = WINDOW_LENGTH, shift: int = WINDOW_SHIFT) -> DataFrame:
+    """Windows that leave no step out: one every ``shift`` steps while they fit and, if steps are left over, one that ends at the
+    last step.  Takes rows of ``normalised_steps``; experiments shorter than a window give nothing."""
+    t, last = F.col("step"), F.col("n_steps") - length
+    first = F.greatest(F.ceil((t - (length - 1)) / shift), F.lit(0)).cast("bigint")
+    final = F.least(F.floor(t / shift), F.floor(last / shift)).cast("bigint")
+    none = F.array().cast("array<bigint>")
+    regular = F.when(first <= final, F.transform(F.sequence(first, final), lambda k: k * shift)).otherwise(none)
+    closing = F.when((last % shift != 0) & (t >= last), F.array(last)).otherwise(none)
+    entry = F.struct("step", "pos", F.array(*CHANNELS).alias("f"))
+    return (steps.where(last >= 0).withColumn("win_start", F.explode(F.concat(regular, closing)))
+            .groupBy("exp_id", "win_start").agg(F.array_sort(F.collect_list(entry)).alias("_w"))
+            .select("exp_id", "win_start", F.col("_w.pos").alias("positions"), F.col("_w.f").alias("features")))
+
+
 def tumbling_windows(steps: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     """Non-overlapping windows of ``length`` steps; the incomplete tail is dropped."""
     long_form = steps.withColumn("win_no", F.floor(F.col("step") / F.lit(length)).cast("bigint"))

@@ -40,8 +40,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalised_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = seq.concat_segments(_labelled(spark, data_dir))
-    return seq.zscore(steps).select(*STEP_COLUMNS)
+    return seq.normalised_steps(_labelled(spark, data_dir)).select(*STEP_COLUMNS)
 
 
 def _split_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +99,8 @@ def select_recording(spark: SparkSession, data_dir: str, exp_id: int = 50) -> Da
     readings = _readings(spark, data_dir).where(F.col("exp_id") == F.lit(exp_id))
     segments = _segments(spark, data_dir).where(F.col("exp_id") == F.lit(exp_id))
     aligned = seq.align_sensors(readings, keep_bin=True)
-    steps = seq.concat_segments(seq.label_by_interval(aligned, segments, keep_bin=True))
-    return seq.select_recording(seq.zscore(steps).select(*STEP_COLUMNS), exp_id)
+    steps = seq.normalised_steps(seq.label_by_interval(aligned, segments, keep_bin=True))
+    return seq.select_recording(steps.select(*STEP_COLUMNS), exp_id)
 
 
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +174,7 @@ def _prepare_windows(readings: DataFrame, segments: DataFrame, length: int, shif
     """Windows with their split, and (optionally) the show set, from readings and intervals."""
     aligned = seq.align_sensors(readings, keep_bin=True)
     labelled = seq.label_by_interval(aligned, segments, keep_bin=True)
-    steps = seq.zscore(seq.concat_segments(labelled)).select(*STEP_COLUMNS) \
+    steps = seq.normalised_steps(labelled).select(*STEP_COLUMNS) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     windows = seq.split_by_key_range(seq.sliding_windows(steps, length, shift), ranges=ranges) \
         .select(*WINDOW_COLUMNS)
@@ -215,7 +214,7 @@ def prepare_show_windows(spark: SparkSession, data_dir: str, show_exp: int = 50,
     readings = _readings(spark, data_dir).where(F.col("exp_id") == F.lit(show_exp))
     segments = _segments(spark, data_dir).where(F.col("exp_id") == F.lit(show_exp))
     aligned = seq.align_sensors(readings, keep_bin=True)
-    steps = seq.zscore(seq.concat_segments(seq.label_by_interval(aligned, segments, keep_bin=True)))
+    steps = seq.normalised_steps(seq.label_by_interval(aligned, segments, keep_bin=True))
     show = seq.tumbling_windows(steps.select(*STEP_COLUMNS), length)
     path = run_path(spark, "prepare_show_windows", f"exp_{show_exp}_len_{length}")
     return write_and_read(show, path)

@@ -160,3 +160,10 @@ def screening_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_grading_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two image models on the examples that both scored."""
     return trust.compare_models(_scored(spark, data_dir))
+
+
+def activity_diary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's activity episodes by a sequence model's overlapping scored windows."""
+    episodes = se.activity_episodes(_valid_windows(spark, data_dir))
+    return se.with_activity(episodes, read_table(spark, data_dir, "activity_names")).select(
+        "run_name", "exp_id", "label", "activity", "start_pos", "end_pos", "seconds", "confidence")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.operators import leakage
 from fathom.operators import manifest as mf
 from fathom.operators import sampling
 from fathom.session import run_path
@@ -118,3 +119,9 @@ def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names matched, missing, stored twice, unreadable and unlisted per label file."""
     return mf.image_inventory_check(_manifest(spark, data_dir), _images(spark, data_dir))
+
+
+def photo_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photographs that reach more than one of train, val and test, through repeated rows or copied files."""
+    split = mf.tail_split(_manifest(spark, data_dir), SPLIT_FRACTION)
+    return leakage.photographs_across_splits(split, _images(spark, data_dir))
