@@ -10,6 +10,7 @@ from fathom.operators import explain as ex
 from fathom.operators import images as im
 from fathom.operators import manifest as mf
 from fathom.operators import sampling
+from fathom.operators.ranking import row_index, width_block
 from fathom.session import run_path
 from fathom.sources.image_files import image_store_files
 from fathom.sources.store import write_and_read, write_table
@@ -152,3 +153,24 @@ def prepare_grading_examples(spark: SparkSession, data_dir: str, task: str = "bi
                 f"{base}/rejects")
     write_table(mf.dataset_profile(labelled), f"{base}/profile")
     return stored
+
+
+def prepare_grading_batches(spark: SparkSession, data_dir: str, batch_size: int = sampling.BATCH_SIZE) -> DataFrame:
+    """The whole feed of an image model: training examples augmented and shuffled anew in epochs 0 to 2, validation and test examples
+    unchanged in file order as epoch 0, all cut into batches (only the last of an epoch may be short)."""
+    examples = prepare_grading_examples(spark, data_dir)
+    rows = examples.select("row_no", "split", "label", "image_id")
+    training = F.col("split") == "train"
+    shuffled = sampling.seeded_shuffle(rows.where(training)).join(rows, "row_no")
+    in_order = row_index(rows.where(~training).withColumn("_blk", width_block("row_no")), ["split"], ["row_no"], ["_blk"], "position") \
+        .withColumn("epoch", F.lit(0)).drop("_blk")
+    schedule = shuffled.unionByName(in_order).select(
+        "split", "epoch", F.floor(F.col("position") / batch_size).cast("bigint").alias("batch_no"),
+        F.pmod("position", F.lit(batch_size)).cast("int").alias("batch_pos"), "row_no", "image_id", "label")
+    plan = rows.where(training).select("row_no", "image_id") \
+        .join(im.augmentation_plan(rows.where(training).select("image_id").distinct()), "image_id").drop("image_id")
+    prepared = examples.where(training).select("row_no", "height", "width", F.lit(3).alias("channels"), "pixels")
+    pixels = im.augment(prepared, plan, on="row_no").select("row_no", "epoch", "pixels") \
+        .unionByName(examples.where(~training).select("row_no", F.lit(0).alias("epoch"), "pixels"))
+    return schedule.join(pixels, ["row_no", "epoch"]).select(
+        "split", "epoch", "batch_no", "batch_pos", "row_no", "image_id", "label", "pixels")

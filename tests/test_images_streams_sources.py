@@ -256,3 +256,21 @@ def test_strict_window_check_fails_on_a_bad_window(spark):
     with pytest.raises(Exception):
         read_examples(df, strict=True)[0].collect()
     assert F is not None
+
+
+def test_grading_batches_hold_every_example_once_an_epoch(spark, sf0001):
+    from fathom.plans import imaging
+    feed = imaging.prepare_grading_batches(spark, sf0001)
+    rows = feed.selectExpr("split", "epoch", "batch_no", "batch_pos", "row_no", "size(pixels) AS n",
+                           "forall(pixels, x -> x IS NOT NULL AND NOT isnan(x)) AS finite").collect()
+    assert all(r.n == 224 * 224 * 3 and r.finite for r in rows)
+    epochs = {}
+    for r in sorted(rows, key=lambda r: (r.split, r.epoch, r.batch_no, r.batch_pos)):
+        epochs.setdefault((r.split, r.epoch), []).append(r)
+    for part in epochs.values():
+        assert [(r.batch_no, r.batch_pos) for r in part] == [divmod(i, 32) for i in range(len(part))]
+    order = [[r.row_no for r in epochs["train", e]] for e in range(3)]
+    assert sorted(order[0]) == sorted(order[1]) == sorted(order[2]) and order[0] != order[1] != order[2]
+    assert all(e == 0 for split, e in epochs if split != "train")
+    held = [r.row_no for r in epochs["test", 0]]
+    assert held == sorted(held)
