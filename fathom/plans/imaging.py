@@ -16,21 +16,11 @@ from fathom.sources.image_files import image_store_files
 from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
 
-# Rows per Arrow batch handed to the pixel tasks: a prepared image is about 0.6 MB and a raw
-# photograph far more, so batches stay small to bound Python worker memory.
-PIXEL_BATCH_ROWS = 32
 SPLIT_FRACTION = 0.142857
 
 
-def _pixel_session(spark: SparkSession) -> SparkSession:
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > PIXEL_BATCH_ROWS:
-        spark.conf.set(key, str(PIXEL_BATCH_ROWS))
-    return spark
-
-
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(_pixel_session(spark), data_dir, "fundus_images")
+    return read_table(spark, data_dir, "fundus_images")
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,18 +68,18 @@ def augmentation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def augment_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training images with the planned rotation, flips, crop and shear, per epoch."""
     prepared = _training_prepared(spark, data_dir)
-    return im.augment_geometry(prepared, im.augmentation_plan(prepared.select("image_id")))
+    return im.augment_geometry(prepared, im.augmentation_plan(_training_image_ids(spark, data_dir)))
 
 
 def augment_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training images with the planned brightness, saturation, hue and contrast, per epoch."""
     prepared = _training_prepared(spark, data_dir)
-    return im.augment_color(prepared, im.augmentation_plan(prepared.select("image_id")))
+    return im.augment_color(prepared, im.augmentation_plan(_training_image_ids(spark, data_dir)))
 
 
 def augmentation_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six review variants of every readable image."""
-    return im.augmentation_variants(im.preprocess_images(_decoded(spark, data_dir)))
+    return im.augmentation_variants(im.preprocess_images(_decoded(spark, data_dir)), images=_images(spark, data_dir))
 
 
 def class_activation_map(spark: SparkSession, data_dir: str) -> DataFrame:
