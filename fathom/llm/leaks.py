@@ -4,7 +4,9 @@
    decomposition of the passage-by-word table gives each word a short vector.
 2. A passage's vector is the sum of its words' vectors.  Passages whose direction is close to that of some part of a
    benchmark text are candidates.
-3. A candidate counts if the longest common subsequence of words covers most of the benchmark text; if it covers only
+3. So is every place with as many of a benchmark text's words as step 4 asks for at least, whatever its direction: short and
+   reworded texts hardly turn the vector of the passage around them.  Nothing that step 4 would accept is left out.
+4. A candidate counts if the longest common subsequence of words covers most of the benchmark text; if it covers only
    a good part, the answer must be there as well.
 """
 
@@ -60,9 +62,8 @@ def _texts(frames: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                 yield words
 
 
-def word_weights(docs: DataFrame, text_col: str) -> np.ndarray:
-    """A weight for each word number, less for frequent words: the logarithm of its inverse frequency, by the root of its count.
-    Without the root, the words of everyday would fill all directions that the decomposition keeps."""
+def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How often each word number occurs."""
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FEATURES, dtype=np.int64)
         for words in _texts(frames):
@@ -74,6 +75,12 @@ def word_weights(docs: DataFrame, text_col: str) -> np.ndarray:
                .groupBy("word").agg(F.sum("n").alias("n")).toPandas())  # at most FEATURES rows
     n = np.zeros(FEATURES)
     n[counted["word"]] = counted["n"]
+    return n
+
+
+def word_weights(n: np.ndarray) -> np.ndarray:
+    """A weight for each word number, less for frequent words: the logarithm of its inverse frequency, by the root of its count.
+    Without the root, the words of everyday would fill all directions that the decomposition keeps."""
     return (np.log((n.sum() + 2) / (n + 1)) / np.sqrt(n + 1)).astype(np.float32)
 
 
@@ -137,10 +144,43 @@ def _common(masks: dict[int, int], size: int, words: list[int]) -> int:
     return size - free.bit_count()
 
 
+def _rare_signs(words: np.ndarray, answer: np.ndarray, rates: np.ndarray, covered: float, partly: float) -> list[tuple[np.ndarray, int]]:
+    """Sets of words, each with the least number of them near any place that holds the text; every such place shows one of the signs.
+
+    If ``need`` of the text's words are there, at most as many of them as are left out of a set are not in the set.  Which
+    words are left out changes the speed alone; ``rates`` are the frequencies of all word numbers.
+    """
+    def in_order(share: float) -> list[tuple[np.ndarray, int]]:
+        need = max(1, int(np.ceil(share * len(words) - 1e-6)))
+        by_rate = words[np.argsort(rates[_features(words)], kind="stable")]
+        return [(by_rate[:n], n - len(words) + need) for n in range(len(words) - need + 1, len(words) + 1)]
+
+    def cost(sign: tuple[np.ndarray, int]) -> float:
+        rate = rates[_features(np.unique(sign[0]))].sum()
+        more, expected = sign[1] - 1, 4 * rate * _reach(len(words))  # words of one language or subject come together
+        chance = 1.0 if more <= expected else np.exp(more - expected + more * np.log(max(expected, 1e-300) / more))
+        return rate * (1 + 3000 * chance)
+
+    answer = np.unique(answer)
+    answer = answer[np.argsort(rates[_features(answer)], kind="stable")]
+    with_answer = [(answer[:n], n) for n in range(1, len(answer) + 1)]
+    return [min(in_order(covered), key=cost), min(in_order(partly) + with_answer, key=cost)]
+
+
+def _reach(size: int) -> int:
+    """The number of words around a step in which a text of ``size`` words is looked for."""
+    return 2 * size + 2 * _STEP
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 @dataclass
 class LeakFinder:
     """What is needed to search texts; sent to every task.  ``parts`` are the directions of pieces of the benchmark texts,
-    ``owner`` the text of each."""
+    ``owner`` the text of each.  ``rates`` are the frequencies of all word numbers."""
 
     ids: list
     words: list[np.ndarray]
@@ -152,6 +192,7 @@ class LeakFinder:
     close: float
     covered: float
     partly: float
+    rates: np.ndarray
     masks: list[dict[int, int]] = field(init=False)
     part_size: np.ndarray = field(init=False)
 
@@ -163,6 +204,42 @@ class LeakFinder:
             for i, word in enumerate(words.tolist()):
                 places[word] = places.get(word, 0) | 1 << i
             self.masks.append(places)
+        signs = [(item, *sign) for item, (words, answer) in enumerate(zip(self.words, self.answers))
+                 for sign in _rare_signs(words, answer, self.rates, self.covered, self.partly)]
+        self.sign_owner = np.array([item for item, _, _ in signs], dtype=np.int64)
+        self.sign_least = np.array([least for _, _, least in signs], dtype=np.int64)
+        each = [np.unique(words) for _, words, _ in signs]
+        words = np.concatenate([*each, np.empty(0, np.uint64)])
+        order = np.argsort(words, kind="stable")
+        self.signs_of_word = np.repeat(np.arange(len(each)), np.array([len(e) for e in each], dtype=np.int64))[order]
+        self.sign_words, self.first_sign = np.unique(words[order], return_index=True)
+        self.first_sign = np.append(self.first_sign, len(words))
+        self.maybe = np.zeros(1 << 16, dtype=bool)
+        self.maybe[self.sign_words & np.uint64(0xFFFF)] = True
+
+    def places_by_words(self, words: Words, start: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All steps with enough words of a benchmark text around them, and the number of that text."""
+        at = np.flatnonzero(self.maybe[words.hashes & np.uint64(0xFFFF)])
+        word = np.minimum(np.searchsorted(self.sign_words, words.hashes[at]), len(self.sign_words) - 1)
+        known = self.sign_words[word] == words.hashes[at]
+        at, word = at[known], word[known]
+        n = self.first_sign[word + 1] - self.first_sign[word]
+        at, sign = np.repeat(at, n), self.signs_of_word[_ranges(self.first_sign[word], n)]
+        order = np.argsort(sign, kind="stable")
+        at, sign = at[order], sign[order]
+        last = np.arange(len(at)) + self.sign_least[sign] - 1
+        size = np.array([len(w) for w in self.words])[self.sign_owner[sign]]
+        inside = last < len(at)
+        last = np.minimum(last, len(at) - 1)
+        inside &= (sign[last] == sign) & (at[last] - at < _reach(size))
+        a, b, size, item = at[inside], at[last[inside]], size[inside], self.sign_owner[sign[inside]]
+        own = np.searchsorted(words.first, a, side="right") - 1
+        # steps that have both the first and the last of these words around them
+        low = np.maximum(np.searchsorted(start, b - 2 * _STEP - size, side="right"), np.searchsorted(text, own))
+        high = np.minimum(np.searchsorted(start, a + size, side="right"), np.searchsorted(text, own, side="right"))
+        n = np.where(b < words.first[own + 1], np.maximum(0, high - low), 0)
+        pairs = np.unique(_ranges(low, n) * len(self.words) + np.repeat(item, n))
+        return pairs // len(self.words), pairs % len(self.words)
 
     def search(self, texts: list[str | None]) -> list[list[tuple]]:
         """For each text, the benchmark texts in it and the share of their words that were found in order."""
@@ -179,14 +256,9 @@ class LeakFinder:
         numbers = np.hstack([numbers, np.full_like(numbers, FEATURES)])
         numbers[:-1, _STEP:] = np.where(goes_on, numbers[1:, :_STEP], FEATURES)
         best: dict[tuple[int, int], float] = {}
-        for at in range(0, len(steps), 4096):
-            row, part = np.nonzero(steps[at:at + 4096] @ self.parts.T > self.close)
-            # before the subsequence, a look at how many of the part's words are there at all
-            both = np.zeros(len(row), dtype=np.int64)
-            for i in range(2 * _STEP):
-                both += (numbers[row + at] == self.part_words[part, i][:, None]).any(axis=1)
-            near = both >= 0.3 * self.part_size[part]
-            for s, item in zip((row[near] + at).tolist(), self.owner[part[near]].tolist()):
+
+        def look(step: np.ndarray, items: np.ndarray) -> None:
+            for s, item in zip(step.tolist(), items.tolist()):
                 key = int(text[s]), item
                 if best.get(key, 0) < 1:
                     a, b = words.first[key[0]], words.first[key[0] + 1]
@@ -195,6 +267,16 @@ class LeakFinder:
                     share = _common(self.masks[item], size, near.tolist()) / size
                     if share >= self.covered or share >= self.partly and np.isin(self.answers[item], near).all():
                         best[key] = max(best.get(key, 0), share)
+
+        for at in range(0, len(steps), 4096):
+            row, part = np.nonzero(steps[at:at + 4096] @ self.parts.T > self.close)
+            # before the subsequence, a look at how many of the part's words are there at all
+            both = np.zeros(len(row), dtype=np.int64)
+            for i in range(2 * _STEP):
+                both += (numbers[row + at] == self.part_words[part, i][:, None]).any(axis=1)
+            near = both >= 0.3 * self.part_size[part]
+            look(row[near] + at, self.owner[part[near]])
+        look(*self.places_by_words(words, start, text))
         for (i, item), share in sorted(best.items()):
             out[i].append((self.ids[item], share))
         return out
@@ -217,7 +299,8 @@ def fit(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col:
     given = Words([r[2] for r in rows], lower=True)
     answers = [given.hashes[a:b] if b > a else own[-max(1, len(own) // 5):]
                for a, b, own in zip(given.first[:-1], given.first[1:], each)]
-    vectors = word_vectors(docs, text_col, word_weights(docs, text_col), rank)
+    counts = word_counts(docs, text_col)
+    vectors = word_vectors(docs, text_col, word_weights(counts), rank)
     vectors = np.vstack([vectors, np.zeros((1, vectors.shape[1]), np.float32)])
     pieces = [(i, own[at:at + 2 * _STEP]) for i, own in enumerate(each) for at in range(0, max(1, len(own) - _STEP), _STEP)]
     numbers = np.full((len(pieces), 2 * _STEP), FEATURES + 1, dtype=np.uint16)  # this number is no word's
@@ -225,7 +308,7 @@ def fit(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col:
         row[:len(own)] = _features(own)
     parts = _unit(_sums(vectors, np.minimum(numbers, FEATURES)))
     return LeakFinder([r[0] for r in rows], each, answers, vectors, parts, numbers, np.array([i for i, _ in pieces], dtype=np.int64),
-                      close, covered, partly)
+                      close, covered, partly, (counts + 1) / (counts.sum() + FEATURES))
 
 
 def leaked_items(finder: LeakFinder, text: Column, item_type: str = "long") -> Column:

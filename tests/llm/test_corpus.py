@@ -238,6 +238,48 @@ def test_benchmark_texts_are_found_even_if_reworded(spark, docs, rows):
     assert {(r.doc_id, r.x.item_id) for r in found} == {(1000, 0), (1001, 1), (1002, 5)}
 
 
+def in_order(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence, cell by cell."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_no_benchmark_text_is_missed_in_unrelated_documents(spark, nothing):
+    """All texts of 15 to 60 words that brute force finds, verbatim and reworded, and no others.  Texts and documents are made up."""
+    from pyspark.sql import functions as F
+    draw = random.Random(11)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(3000)]
+    often = [1 / (i + 3) for i in range(3000)]
+    words = lambda n: draw.choices(vocabulary, often, k=n)
+    items = [words(15 + i % 46) for i in range(92)]
+    made = []
+    for i, item in enumerate(items):
+        held = list(item)
+        for at in draw.sample(range(len(held)), int(len(held) * (0, 0.27, 0.4)[i % 3])):
+            held[at] = words(1)[0]
+        made.append(words(draw.randint(0, 60)) + held + words(draw.randint(0, 60)))
+    expected = set()
+    for i, doc in enumerate(made):
+        for k in {i, *draw.sample(range(len(items)), 8)}:
+            size = len(items[k])
+            for at in range(0, len(doc), 16):
+                near = doc[max(0, at - size):at + 32 + size]
+                share = in_order(near, items[k]) / size
+                if share >= 0.7 or share >= 0.5 and set(items[k][-max(1, size // 5):]) <= set(near):
+                    expected.add((i, k))
+    docs = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(made)], "doc_id long, text string")
+    others = spark.createDataFrame([(1000 + i, " ".join(words(200))) for i in range(2000)], docs.schema)
+    finder = leaks.fit(docs.union(others), spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string"))
+    found = docs.select("doc_id", F.explode(leaks.leaked_items(finder, F.col("text"))).alias("x")).collect()
+    found = {(r.doc_id, r.x.item_id) for r in found}
+    assert len(expected) > 60 and expected <= found and all(i == k for i, k in found - expected)
+    assert leaks.fit(docs, nothing.select(F.col("doc_id").alias("item_id"), "text")).search(["a b"]) == [[]]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     cases = {"http://a.net/x": ("a.net", "/x", "net/", "block"), "http://A.Example.NET/en/1?q": ("a.example.net", "/en/1", "example.net/en/", "allow"),
