@@ -89,15 +89,18 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
         max_docs: int = 40_000, size: int = 3, slots: int = 1 << 18, lift: float = 1.0) -> LanguageFilter:
     """Learn the n-grams of each language from labelled documents.
 
-    About ``max_docs`` rows are used, chosen by a hash of their id; fewer are all used.  An n-gram enters a
+    Of each language about ``max_docs`` rows are used, chosen by a hash of their id; fewer are all used, so that rare languages are
+    learned beside very common ones.  An n-gram enters a
     language's filter if it is at least ``lift`` times as frequent there as on average over the languages.
     Rows without text or language are left out; without any labelled row the filter knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = max_docs / max(1, labelled.count())
-    if share < 1:
+    lang = F.col(lang_col).cast("string")
+    sizes = labelled.groupBy(lang.alias("lang")).count().where(F.col("count") > max_docs).collect()
+    if sizes:
         place = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30))
-        labelled = labelled.where(place < int(share * (1 << 30)))
+        below = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, int(max_docs / n * (1 << 30)))])
+        labelled = labelled.where(place < F.coalesce(below[lang], F.lit(1 << 30)))
 
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, sums = Grams(size), {}
@@ -113,7 +116,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram),
                                               pa.array(total[gram])], ["lang", "gram", "n"])
 
-    counted = (labelled.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string"))
+    counted = (labelled.select(lang, F.col(text_col).cast("string"))
                .mapInArrow(count, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())  # at most GRAMS a language
     languages = sorted(counted["lang"].unique())

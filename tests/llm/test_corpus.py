@@ -222,6 +222,13 @@ def test_languages_are_told_apart_on_unseen_text(spark, nothing):
     assert unknown.languages == [] and unknown.predict(language.Grams(3), ["abc", None])[0] == ["und", "und"]
 
 
+def test_a_rare_language_is_learned_beside_a_very_common_one(spark):
+    docs = [(i, "abc bca cab", "aa", None, 1) for i in range(3000)] + [(5000 + i, "xyz zyx yxz", "bb", None, 1) for i in range(2)]
+    known = language.fit(spark.createDataFrame(docs, SCHEMA), max_docs=100)
+    assert known.languages == ["aa", "bb"]
+    assert known.predict(language.Grams(3), ["cab abc", "yxz xyz"])[0] == ["aa", "bb"]
+
+
 def test_benchmark_texts_are_found_even_if_reworded(spark, docs, rows):
     from pyspark.sql import functions as F
     draw = random.Random(3)
