@@ -49,8 +49,9 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas given as ``file``, ``offset``, ``record_id`` and ``record``.
 
     Returns ``file``, ``offset``, ``length``, ``record_id``, ``status`` (``changed``, ``missing`` from the replica, or ``extra`` in it) and both
-    digests.  Equal replicas, empty ones included, give no rows.  A null record is one without a digest.  Records that
-    share file and offset are compared with each other; other columns are ignored.
+    digests.  Equal replicas, empty ones included, give no rows.  A null record is one without a digest.  Inside a file,
+    equal records match wherever they lie, so a lost record does not make all later ones differ; the rest are compared by their ids,
+    then by their offsets.  ``offset`` and ``length`` are those of the original, or of the replica for extra records.  Other columns are ignored.
     """
     ours, theirs = merkle_tree(original), merkle_tree(replica)
     if ours[-1].first() == theirs[-1].first():
@@ -73,9 +74,23 @@ def _below(nodes: DataFrame, parents: DataFrame, size: int | None) -> DataFrame:
 
 
 def _differences(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    pairs = ours.alias("a").join(theirs.alias("b"), ["file", "at"], "full")
-    status = F.when(F.col("b.record_id").isNull(), "missing").when(F.col("a.record_id").isNull(), "extra").otherwise("changed")
-    return (pairs.where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
-            .select("file", F.col("at").alias("offset"), F.coalesce("a.length", "b.length").alias("length"),
-                    F.coalesce("a.record_id", "b.record_id").alias("record_id"), status.alias("status"),
-                    F.col("a.digest").alias("original_sha256"), F.col("b.digest").alias("replica_sha256")))
+    """What is left of the records once equal ones of the same file are paired off."""
+    def nth(*keys: str):
+        return F.row_number().over(Window.partitionBy("ours", "file", *keys).orderBy("at", "digest"))
+
+    def paired(*keys: str):
+        return F.count("*").over(Window.partitionBy("file", *keys, "nth")) == 2
+
+    columns = ["file", "at", "record_id", "length", "digest"]
+    rows = ours.select(*columns, F.lit(True).alias("ours")).union(theirs.select(*columns, F.lit(False).alias("ours")))
+    rows = rows.withColumn("nth", nth("record_id", "digest")).withColumn("same", paired("record_id", "digest")).where("not same")
+    rows = rows.withColumn("nth", nth("record_id")).withColumn("by_id", paired("record_id"))
+    rows = rows.withColumns({"id": F.when(F.col("by_id"), F.col("record_id")), "place": F.when(~F.col("by_id"), F.col("at"))})
+    rows = rows.withColumn("nth", F.when(F.col("by_id"), F.col("nth")).otherwise(nth("by_id", "at")))
+    record = F.struct("at", "length", "record_id", "digest")
+    pairs = rows.groupBy("file", "by_id", "id", "place", "nth").agg(
+        F.max(F.when(F.col("ours"), record)).alias("a"), F.max(F.when(~F.col("ours"), record)).alias("b"))
+    status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
+    either = F.coalesce("a", "b")
+    return pairs.select("file", either["at"].alias("offset"), either["length"].alias("length"), either["record_id"].alias("record_id"),
+                        status.alias("status"), F.col("a.digest").alias("original_sha256"), F.col("b.digest").alias("replica_sha256"))

@@ -316,3 +316,19 @@ def test_fixity_audit_finds_only_the_damaged_records(spark):
     assert {(r.record_id, r.status) for r in fixity.audit(records, odd).collect()} == {("urn:page:7", "missing"), ("urn:page:8", "changed")}
     assert {(r.record_id, r.status) for r in fixity.audit(odd, records).collect()} == {("urn:page:7", "extra"), ("urn:page:8", "changed")}
     assert fixity.audit(records, records.limit(0)).count() == 302
+
+
+def test_a_lost_record_does_not_make_later_ones_differ(spark):
+    """The damage is made up: one record is lost, one is cut short, and all later ones of the file move up."""
+    pages = spark.createDataFrame([(i, f"http://x/{i}", "a" * (i * 37 % 900)) for i in range(200)] + [(None, None, None)] * 2,
+                                  "page_id long, url string, html string")
+    records = fixity.warc_records(pages, per_file=90)
+    moved, ends = [], {}
+    for r in records.orderBy("file", "offset").collect():
+        if r.record_id != "urn:page:7":
+            record = r.record[:50] if r.record_id == "urn:page:8" else r.record
+            moved.append((r.file, ends.get(r.file, 0), r.record_id, record))
+            ends[r.file] = ends.get(r.file, 0) + len(record)
+    replica = spark.createDataFrame(moved, records.schema)
+    assert sorted((r.record_id, r.status) for r in fixity.audit(records, replica).collect()) == [("urn:page:7", "missing"), ("urn:page:8", "changed")]
+    assert sorted((r.record_id, r.status) for r in fixity.audit(replica, records).collect()) == [("urn:page:7", "extra"), ("urn:page:8", "changed")]
