@@ -1,9 +1,9 @@
-"""Locating long repeated passages with a sparse suffix array.
+"""Locating long repeated passages by sampled suffixes.
 
 Of all suffixes of the texts, only those are kept that start at a minimiser: the word run with the smallest
 hash among its neighbours.  Minimisers depend on the words around them alone, so equal passages keep suffixes at equal
-places.  The suffixes are sorted by the hash of their first words and neighbours compared; matches are then
-extended to the left and right in the texts.
+places.  Hashes of the first words of these suffixes are compared; around equal ones, the hashes of all whole windows
+are, and overlapping windows that occur earlier make up a passage.
 """
 
 from __future__ import annotations
