@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fathom.tables import read_table
 
-from . import (exact_copies, language, leaks, near_copies, packing, repeated_lines, repeated_passages,
+from . import (exact_copies, hash_ring, language, leaks, near_copies, packing, repeated_lines, repeated_passages,
                repeated_spans, url_rules)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -70,3 +70,9 @@ def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = exact_copies.mark_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return marked.select("doc_id", "keep_id", "group_size", "kept",
                          F.lower(F.hex("text_digest")).alias("text_sha256"))
+
+
+def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight shards with equally many rows."""
+    placed = hash_ring.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
