@@ -1,7 +1,7 @@
 """Near duplicates by joining MinHash signatures coordinate by coordinate.
 
 A signature has one smallest hash for each of ``COORDINATES`` hash functions.  Two texts that are just similar enough agree in
-at least ``least_matches`` coordinates but for one pair in 30,000.  Therefore
+at least ``least_matches`` coordinates but for one pair in 10 ** 12.  Therefore
 
 * values that only one text has are skipped, and texts with fewer shared values than that drop out;
 * each text is posted only under its rarest shared values, as many as it has beyond that number, plus one: two
@@ -31,7 +31,7 @@ _CROWD = 2_000_000  # shingles that are compared in one group at most
 _ID_BITS = 1 << 26  # size of the filter that tells which texts are compared at all
 
 
-def least_matches(percent: int, missed: float = 1 / 30_000) -> int:
+def least_matches(percent: int, missed: float = 1e-12) -> int:
     """The number of equal coordinates that texts of this similarity reach, but for a share of ``missed``."""
     p, below = percent / 100, 0.0
     for n in range(COORDINATES):

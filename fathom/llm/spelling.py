@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fathom.operators.ranking import row_index
-
 from .tables import stored
 from .words import mix
 
@@ -112,7 +110,7 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_length: int =
         raise ValueError("ratio must exceed 1")
     counts = stored(word_counts(docs, text_col).where((F.length("word") >= min_length) & (F.col("n") >= min_count)), "words")
     # numbers in code-point order stand for the words from here on
-    words = stored(row_index(counts.withColumn("start", F.substring("word", 1, 3)), [], ["word"], ["start"], "number").drop("start"), "words")
+    words = stored(counts.orderBy("word").withColumn("number", F.monotonically_increasing_id()), "words")
     other = words.select(F.col("number").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
     near = near_words(words).join(other, "best", "left")
     marked = stored(words.join(near, "number", "left").withColumn("is_variant", F.coalesce(F.col("form_n") >= ratio * F.col("n"), F.lit(False))), "near_words")
