@@ -207,12 +207,12 @@ def mean_absolute_error(predictions: DataFrame) -> DataFrame:
 
 
 def cross_entropy(scored: DataFrame) -> DataFrame:
-    """Mean of ``logsumexp(s) - s[y]`` over binary and multi-class rows."""
-    rows = scored.where(F.col("task").isin("binary", "multiclass"))
+    """Mean of ``logsumexp(s) - s[y]`` over binary and multi-class rows whose true class has a score."""
+    rows = scored.where(F.col("task").isin("binary", "multiclass") & F.col("y_true").between(0, F.col("n_classes") - 1))
     s = F.col("scores")
     top = F.array_max(s)
     lse = top + F.log(F.aggregate(s, F.lit(0.0), lambda acc, x: acc + F.exp(x - top)))
-    loss = lse - F.element_at(s, F.col("y_true") + 1)
+    loss = lse - F.try_element_at(s, F.col("y_true") + 1)
     return rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"))
 
 

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.operators.metrics import TASK_CLASSES, dedupe_predictions
+from fathom.operators.ranking import exclusive_running_sum, quantile_block
 
-def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+
+def usable_scores(predictions: DataFrame, *tasks: str) -> DataFrame:
+    """Rows of these tasks with one finite score for each of the task's classes (``n_classes``) and a true class among them.  Of several
+    such rows for a model and example, the one with the smallest ``pred_id`` counts; a broken copy never hides a good one."""
+    n_classes = F.element_at(F.create_map(*[F.lit(x) for task in tasks for x in (task, TASK_CLASSES[task])]), F.col("task"))
+    finite = F.forall("scores", lambda s: s.isNotNull() & ~F.isnan(s) & (F.abs(s) != float("inf")))
+    rows = predictions.where(F.col("task").isin(*tasks)).withColumn("n_classes", n_classes)
+    return dedupe_predictions(rows.where((F.size("scores") == F.col("n_classes")) & finite & F.col("y_true").between(0, F.col("n_classes") - 1)))
+
+
+def calibration_bins(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per model, split, class and probability bin: rows, mean predicted probability and observed rate.  Probabilities are the softmax of the
     scores; every row counts once for each class."""
-    rows = scored.where(F.col("task").isin("binary", "multiclass") & F.col("y_true").between(0, F.col("n_classes") - 1))
+    rows = usable_scores(predictions, "binary", "multiclass")
     top = F.array_max("scores")
     weights = F.transform("scores", lambda s: F.exp(s - top))
     total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
@@ -20,16 +32,17 @@ def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
         F.avg((F.col("y_true") == F.col("class_id")).cast("double")).alias("observed_rate"))
 
 
-def screening_threshold(scored: DataFrame, found: float = 0.9) -> DataFrame:
+def screening_threshold(predictions: DataFrame, found: float = 0.9) -> DataFrame:
     """Per binary model, the largest margin (class-1 score less class-0 score) that refers a share of ``found`` of the positive validation
-    rows, and sensitivity and specificity with it.  Margins are counted before they are ranked."""
-    rows = scored.where((F.col("task") == "binary") & F.col("y_true").isin(0, 1)).select(
+    rows, and sensitivity and specificity with it.  Margins are counted before they are ranked, in blocks of neighbouring ones."""
+    rows = usable_scores(predictions, "binary").select(
         "model_name", "split", "y_true", F.round(F.col("scores")[1] - F.col("scores")[0], 6).alias("margin"))
     val = (rows.where("split = 'val'").groupBy("model_name", "margin").agg(F.count_if(F.col("y_true") == 1).alias("n")))
-    own = Window.partitionBy("model_name")
-    reached = F.sum("n").over(own.orderBy(F.desc("margin"))) >= F.ceil(F.sum("n").over(own) * F.lit(found).cast("decimal(4,3)"))
-    chosen = (val.withColumns({"ok": reached, "total": F.sum("n").over(own)}).where("ok and total > 0")
-              .groupBy("model_name").agg(F.max("margin").alias("threshold")))
+    ranked = quantile_block(val.withColumn("less", -F.col("margin")), ["model_name"], "less", "block", n_blocks=64)
+    above = exclusive_running_sum(ranked, ["model_name"], ["less"], ["block"], "n", "above")
+    total = val.groupBy("model_name").agg(F.sum("n").alias("total")).where("total > 0")
+    reached = F.col("above") + F.col("n") >= F.ceil(F.col("total") * F.lit(found).cast("decimal(4,3)"))
+    chosen = above.join(total, "model_name").where(reached).groupBy("model_name").agg(F.max("margin").alias("threshold"))
     rates = []
     for split in ("val", "test"):
         for name, truth, hit in (("sensitivity", 1, F.col("margin") >= F.col("threshold")),

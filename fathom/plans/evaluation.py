@@ -149,12 +149,12 @@ def sequence_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted probability against observed rate, in bins of a tenth."""
-    return trust.calibration_bins(_scored(spark, data_dir))
+    return trust.calibration_bins(_predictions(spark, data_dir))
 
 
 def screening_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binary model's referral threshold for 90% of positive validation rows, and its rates on both splits."""
-    return trust.screening_threshold(_scored(spark, data_dir))
+    return trust.screening_threshold(_predictions(spark, data_dir))
 
 
 def compare_grading_models(spark: SparkSession, data_dir: str) -> DataFrame:

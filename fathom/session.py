@@ -86,14 +86,25 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, in order; none if it doesn't exist."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
+def input_files(spark: SparkSession, frame: DataFrame) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file that ``frame`` reads."""
+    out = []
+    for name in sorted(frame.inputFiles()):
+        fs, hpath = _hadoop_fs(spark, name)
+        status = fs.getFileStatus(hpath)
+        out.append((name, int(status.getLen()), int(status.getModificationTime())))
+    return out
+
+
 def input_fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) -> str:
     """A short digest of the parameters and of every input file's name, size and modification
     time, so stored outputs are reused only for the same inputs and the same parameters."""
-    entries = []
-    for frame in frames:
-        for name in sorted(frame.inputFiles()):
-            fs, hpath = _hadoop_fs(spark, name)
-            status = fs.getFileStatus(hpath)
-            entries.append([name, int(status.getLen()), int(status.getModificationTime())])
+    entries = [entry for frame in frames for entry in input_files(spark, frame)]
     blob = json.dumps({"params": params, "inputs": entries}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:16]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 
 import numpy as np
 
-from fathom.operators import leakage, metrics, models, pixels, sampling, sequences, trust
-from fathom.plans import activity, imaging, training
+from fathom.operators import images, leakage, metrics, models, pixels, sampling, sequences, trust
+from fathom.plans import activity, imaging, streams, training
 from fathom.session import job_path
 from fathom.sources import raw_text
 
@@ -75,7 +76,7 @@ def test_window_purity(spark):
 
 def predictions(spark, rows):
     """Made-up rows (model, split, example, truth, scores) of a binary task."""
-    return metrics.scored_rows(spark.createDataFrame(
+    return (spark.createDataFrame(
         [(i, m, "binary", s, e, y, scores, None) for i, (m, s, e, y, scores) in enumerate(rows)],
         "pred_id long, model_name string, task string, split string, example_id long, y_true int, scores array<double>, value double"))
 
@@ -90,10 +91,53 @@ def test_screening_threshold(spark):
     assert [tuple(r) for r in trust.screening_threshold(predictions(spark, rows)).collect()] == [("a", 1.0, 1.0, 0.5, None, None)]
 
 
+def test_broken_and_infinite_scores_do_not_count(spark):
+    """A good second copy counts when the first one is broken."""
+    inf, nan = float("inf"), float("nan")
+    rows = [("a", "val", 1, 1, [0.0, nan]), ("a", "val", 1, 1, [0.0, 2.0]), ("a", "val", 2, 1, [0.0, inf]), ("a", "val", 3, 0, [0.0]),
+            ("a", "val", 4, 7, [0.0, 1.0]), ("a", "val", 5, 0, [0.0, 0.0]), ("a", "val", 5, 1, [0.0, 9.0]), ("a", "val", 6, 0, [None, 0.0])]
+    made = predictions(spark, rows)
+    assert [tuple(r) for r in trust.screening_threshold(made).collect()] == [("a", 2.0, 1.0, 1.0, None, None)]
+    assert {(r.class_id, r.bin, r.n) for r in trust.calibration_bins(made).collect()} == {(0, 1, 1), (1, 8, 1), (0, 5, 1), (1, 5, 1)}
+
+
+def test_thresholds_of_many_margins(spark):
+    rows = [("a", "val", i, int(i % 3 > 0), [0.0, (i * 7919 % 3001) / 10]) for i in range(3001)]
+    margins = sorted((r[4][1] for r in rows if r[3]), reverse=True)
+    assert trust.screening_threshold(predictions(spark, rows)).first().threshold == margins[math.ceil(0.9 * len(margins)) - 1]
+
+
+def test_entropy_leaves_out_classes_without_a_score(spark):
+    rows = [("a", "val", 1, 1, [0.0, 0.0]), ("a", "val", 2, 2, [0.0, 0.0]), ("a", "val", 3, -1, [0.0, 0.0])]
+    row, = metrics.cross_entropy(metrics.scored_rows(predictions(spark, rows))).collect()
+    assert row.n == 1 and math.isclose(row.loss, math.log(2))
+
+
+def test_an_impossible_image_size_is_rejected(spark):
+    schema = "image_id long, image struct<origin string, height int, width int, nChannels int, mode int, data binary>"
+    made = spark.createDataFrame([(1, ("file:/a/1.jpg", 100_000, 100_000, 3, 16, bytearray(6))), (2, ("file:/a/2.jpg", 1, 2, 3, 16, bytearray(6)))], schema)
+    decoded, rejects = images.decode_images(made)
+    assert [r.image_id for r in decoded.collect()] == [2] and [r.reason for r in rejects.collect()] == ["data length mismatch"]
+
+
+def test_streams_start_anew_when_a_table_was_replaced(spark, sf0001, sf001, tmp_path):
+    """Files that are added are taken in; after one was replaced, nothing made from the old one is left."""
+    tables = ("sensor_readings", "train_steps", "train_runs")
+    for name in tables:
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    before = [job(spark, str(tmp_path)).count() for job in (streams.stream_sensor_ingest, streams.stream_training_monitor)]
+    assert before == [job(spark, str(tmp_path)).count() for job in (streams.stream_sensor_ingest, streams.stream_training_monitor)]
+    for name in tables:
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    after = [job(spark, str(tmp_path)).count() for job in (streams.stream_sensor_ingest, streams.stream_training_monitor)]
+    assert after == [spark.read.parquet(f"{sf001}/sensor_readings.parquet").select("exp_id", "sensor", "pos").distinct().count(),
+                     training.interval_metrics(spark, sf001).count()] and after > before
+
+
 def test_models_compare_on_shared_examples(spark):
     right, wrong = [0.0, 1.0], [1.0, 0.0]
     rows = [("a", "test", i, 1, right if i < 9 else wrong) for i in range(26)] + [("b", "test", i, 1, wrong if i < 9 else right) for i in range(25)]
-    row, = trust.compare_models(predictions(spark, rows)).collect()
+    row, = trust.compare_models(metrics.scored_rows(predictions(spark, rows))).collect()
     assert (row.model_a, row.n, row.n_both_right, row.n_only_a, row.n_only_b) == ("a", 25, 0, 9, 16) and math.isclose(row.z, -1.4)
 
 
