@@ -7,20 +7,19 @@ which train with distributed aggregation; only the fitted coefficients reach the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from fathom.functions.hashing import unit_uniform
 from fathom.functions.rounding import round_half_even_clipped
-from fathom.operators.ranking import row_index, width_block
 
 HEAD_L2 = 0.0010277395172481724
 N_FEATURES = 32
@@ -146,39 +145,6 @@ def fit_head(features: DataFrame, head: str, l2: float = HEAD_L2):
                                 F.coalesce("test_accuracy", F.lit(0.0)).alias("test_accuracy"))
 
 
-def run_trials(features: DataFrame, trials: Sequence[tuple[int, float]],
-               val_percent: float = 20.0) -> DataFrame:
-    """Fit the binary head once per ``(run_id, l2)`` trial on the training rows after the first
-    ``val_percent`` (by ``feature_id``), and score the held-out first rows."""
-    spark: SparkSession = features.sparkSession
-    rows = head_labels(features, "binary").where(F.col("split") == "train")
-    ranked = row_index(rows.withColumn("_g", F.lit(0)).withColumn("_blk", width_block("feature_id")),
-                       ["_g"], ["feature_id"], ["_blk"], "_r")
-    n = ranked.count()
-    cut = F.bround(F.lit(val_percent) * F.lit(n) / F.lit(100.0), 0)
-    ranked = ranked.withColumn("_val", F.col("_r") < cut).persist(StorageLevel.MEMORY_AND_DISK)
-    fit_rows, val_rows = ranked.where(~F.col("_val")), ranked.where(F.col("_val"))
-    estimator = head_estimator("binary")
-    maps = [{estimator.regParam: float(l2)} for _, l2 in trials]
-    results = []
-    for index, model in estimator.fitMultiple(fit_rows, maps):
-        run_id = trials[index][0]
-        acc = head_predictions(model, val_rows, "binary").agg(
-            F.count(F.lit(1)).alias("n_val"),
-            F.avg((F.col("pred") == F.col("label")).cast("double")).alias("val_accuracy"))
-        results.append(acc.select(F.lit(run_id).cast("bigint").alias("run_id"), "n_val",
-                                  "val_accuracy"))
-    if not results:
-        return spark.createDataFrame([], "run_id bigint, n_fit bigint, n_val bigint, "
-                                         "val_accuracy double")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    n_fit = fit_rows.agg(F.count(F.lit(1)).alias("n_fit"))
-    return out.join(n_fit).select("run_id", "n_fit", "n_val",
-                                  F.coalesce("val_accuracy", F.lit(0.0)).alias("val_accuracy"))
-
-
 # ---------------------------------------------------------------------------------------------
 # Random search
 # ---------------------------------------------------------------------------------------------
@@ -198,15 +164,3 @@ def draw_trials(sweeps: DataFrame, n: int = 40, seed: int = 2024) -> DataFrame:
         "sweep_name", "trial_no", (40_000 + 5_000 * F.floor(draw("total_steps") * 4)).cast("bigint").alias("total_steps"),
         units("dense_units"), units("lstm_units"), (0.2 + draw("dropout_rate") * 0.6).alias("dropout_rate"),
         (0.001 + draw("regularization_factor") * 0.009).alias("regularization_factor"))
-
-
-def sample_trials(spark: SparkSession, n: int, seed: int = 2024) -> DataFrame:
-    """``n`` trial configurations drawn repeatably from the search space: L2 penalty
-    log-uniform on [1e-4, 1e-1] and iterations quantised-uniform on 20-200 in steps of 20."""
-    trial = F.col("id")
-    u_l2 = unit_uniform(F.lit(seed), trial, F.lit("reg_param"))
-    u_it = unit_uniform(F.lit(seed), trial, F.lit("max_iter"))
-    reg = F.exp(F.lit(np.log(1e-4)) + u_l2 * F.lit(np.log(1e-1) - np.log(1e-4)))
-    iters = (F.lit(20) + F.floor(u_it * 10) * 20).cast("int")
-    return spark.range(n).select(trial.alias("trial_id"), reg.alias("reg_param"),
-                                 iters.alias("max_iter"))

@@ -1,13 +1,7 @@
-"""Ready-made model jobs: batch scoring, fitting heads on backbone features, trials and the
-random search over the sequence model."""
+"""Ready-made model jobs: batch scoring, fitting heads on backbone features, and drawing trials."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +13,6 @@ from fathom.session import run_path
 from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
 
-SWEEP_TRIALS = 40
-TRIAL_THREADS = 6
-
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "backbone_features")
@@ -87,49 +78,6 @@ def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(out, run_path(spark, "fit_head", "summary"))
 
 
-def run_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One binary head per recorded trial (its L2 factor), scored on held-out training rows."""
-    runs = read_table(spark, data_dir, "train_runs").select("run_id", "l2_factor").collect()
-    trials = [(int(r["run_id"]), float(r["l2_factor"])) for r in runs]
-    return md.run_trials(_features(spark, data_dir), trials)
-
-
-def sweep_activity_model(spark: SparkSession, data_dir: str, n_trials: int = SWEEP_TRIALS,
-                         seed: int = 2024) -> DataFrame:
-    """Random search for the per-step activity classifier: draw trials, fit each on the steps of
-    the training windows, log per-step validation accuracy and mark the best trial."""
-    windows = _split_windows(spark, data_dir)
-    steps = (windows.select("split", F.posexplode(F.arrays_zip("features", "labels"))
-                            .alias("t", "_s"))
-             .select("split", F.transform(F.col("_s.features"), lambda v: F.coalesce(v, F.lit(0.0)))
-                     .alias("f"), F.col("_s.labels").cast("double").alias("label")))
-    data = steps.select("split", array_to_vector("f").alias("vec"), "label") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "val")
-    data.count()
-    trials = md.sample_trials(spark, n_trials, seed).collect()
-
-    def run(t):
-        est = LogisticRegression(featuresCol="vec", labelCol="label", family="multinomial",
-                                 regParam=float(t["reg_param"]), maxIter=int(t["max_iter"]))
-        model = est.fit(train)
-        acc = model.transform(val).agg(
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
-            F.count(F.lit(1)).alias("n")).first()
-        return (int(t["trial_id"]), float(t["reg_param"]), int(t["max_iter"]), int(acc["n"]),
-                acc["a"])
-
-    # Trials are independent Spark jobs; submitting them from threads lets the scheduler run
-    # them side by side on the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(trials), TRIAL_THREADS))) as pool:
-        rows = list(pool.map(run, trials))
-    data.unpersist()
-    log = spark.createDataFrame(rows, "trial_id bigint, reg_param double, max_iter int, "
-                                      "n_val bigint, val_accuracy double")
-    best = max(rows, key=lambda r: (-1.0 if r[4] is None else r[4], -r[0]))[0] if rows else None
-    return log.withColumn("is_best", F.col("trial_id") == F.lit(best))
-
-
 def sample_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 40 random trials of every recorded sweep."""
     return md.draw_trials(read_table(spark, data_dir, "train_runs"))
