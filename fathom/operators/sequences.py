@@ -245,6 +245,36 @@ def sliding_windows(steps: DataFrame, length: int = WINDOW_LENGTH,
     return _pack_windows(window_steps(steps, length, shift), length)
 
 
+def n_full_windows(n_steps: str | Column = "n_steps", length: int = WINDOW_LENGTH, shift: int = WINDOW_SHIFT) -> Column:
+    """How many full sliding windows a recording of ``n_steps`` has."""
+    n = F.col(n_steps) if isinstance(n_steps, str) else n_steps
+    return F.when(n >= length, F.floor((n - length) / shift) + 1).otherwise(0).cast("bigint")
+
+
+def windows_holding(length: int = WINDOW_LENGTH, shift: int = WINDOW_SHIFT) -> Column:
+    """How many full sliding windows hold a step (``step`` of ``n_steps``), without building them."""
+    t = F.col("step")
+    first, last = F.greatest(F.ceil((t - (length - 1)) / shift), F.lit(0)), F.least(F.floor(t / shift), n_full_windows(length=length, shift=shift) - 1)
+    return F.greatest(last - first + 1, F.lit(0)).cast("int")
+
+
+def listed_windows(labelled: DataFrame, length: int = WINDOW_LENGTH, shift: int = WINDOW_SHIFT) -> DataFrame:
+    """``exp_id`` and ``win_no`` of every sliding window, from the number of each experiment's labelled samples alone."""
+    counts = labelled.groupBy("exp_id").agg(n_full_windows(F.count("*"), length, shift).alias("n")).where("n > 0")
+    return counts.select("exp_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("win_no"))
+
+
+def profile_steps(steps: DataFrame, length: int = WINDOW_LENGTH, shift: int = WINDOW_SHIFT) -> DataFrame:
+    """``window_profile`` of the sliding windows over steps (``exp_id``, ``step``, ``n_steps``, ``label``), from how many windows hold each step."""
+    new = F.when(F.col("step") == 0, n_full_windows(length=length, shift=shift)).otherwise(0)
+    counts = (split_by_key_range(steps).groupBy("split", "label")
+              .agg(F.sum(windows_holding(length, shift)).alias("n"), F.sum(new).alias("n_windows")))
+    entries = F.collect_list(F.when(F.col("n") > 0, F.struct("label", "n")))
+    return (counts.groupBy("split").agg(F.sum("n_windows").alias("n_windows"), F.sum("n").alias("n_steps"), F.map_from_entries(entries).alias("step_counts"))
+            .where("n_windows > 0").select("split", "n_windows", "n_steps", F.size("step_counts").alias("n_classes"), "step_counts",
+                                           F.array(F.lit(length), F.lit(len(CHANNELS))).alias("window_shape")))
+
+
 def covering_windows(steps: DataFrame, length: int = WINDOW_LENGTH, shift: int = WINDOW_SHIFT) -> DataFrame:
     """Windows that leave no step out: one every ``shift`` steps while they fit and, if steps are left over, one that ends at the
     last step.  Takes rows of ``normalised_steps``; experiments shorter than a window give nothing."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from fathom.operators import leakage
+from fathom.operators import feed, leakage, upkeep
 from fathom.operators import sequences as seq
 from fathom.session import job_path, run_path
 from fathom.sources import raw_text as raw
@@ -90,7 +90,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test or val for each sliding window by experiment id."""
-    return _split_windows(spark, data_dir).select("exp_id", "win_no", "split")
+    return seq.split_by_key_range(seq.listed_windows(_labelled(spark, data_dir)))
 
 
 def select_recording(spark: SparkSession, data_dir: str, exp_id: int = 50) -> DataFrame:
@@ -110,7 +110,7 @@ def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of all experiments numbered per split in experiment order."""
-    return seq.concat_datasets(_split_windows(spark, data_dir).select("split", "exp_id", "win_no"))
+    return seq.concat_datasets(split_by_key_range(spark, data_dir))
 
 
 def window_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def window_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows, steps and per-class step counts per split."""
-    return seq.window_profile(_split_windows(spark, data_dir))
+    return seq.profile_steps(seq.normalised_steps(_labelled(spark, data_dir)))
 
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,3 +251,23 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window, its main label, that label's share and the number of label changes."""
     return leakage.window_purity(sliding_windows(spark, data_dir))
+
+
+def windows_with_split(readings: DataFrame, segments: DataFrame) -> DataFrame:
+    """Normalised sliding windows and their split, from readings and intervals."""
+    labelled = seq.label_by_interval(seq.align_sensors(readings, keep_bin=True), segments, keep_bin=True)
+    return seq.split_by_key_range(seq.sliding_windows(seq.normalised_steps(labelled))).select(*WINDOW_COLUMNS)
+
+
+def refresh_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly upkeep of the stored windows: what each night with arrivals changed.  Each call keeps its own windows, starting from none."""
+    return upkeep.refresh(_readings(spark, data_dir), _segments(spark, data_dir), windows_with_split, run_path(spark, "refresh_activity_windows"))
+
+
+def resume_training_feed(spark: SparkSession, data_dir: str, seed: int = 2024) -> DataFrame:
+    """The batches of training windows that crashed runs still have to see, as if they had never stopped."""
+    runs = read_table(spark, data_dir, "train_runs").where("status = 'crashed'")
+    numbered = write_and_read(concat_datasets(spark, data_dir).where("split = 'train'").select(F.col("seq_no").alias("example_no"), "exp_id", "win_no"),
+                              run_path(spark, "resume_training_feed", "windows"))
+    left = feed.remaining_batches(feed.resume_points(runs, read_table(spark, data_dir, "train_steps")), numbered.count(), seed)
+    return left.join(numbered, "example_no").select("run_id", "step", "batch_pos", "epoch", "exp_id", "win_no")

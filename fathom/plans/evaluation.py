@@ -4,6 +4,7 @@ metrics over ``window_scores``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fathom.operators import metrics as m
 from fathom.operators import sequence_eval as se
@@ -167,3 +168,20 @@ def activity_diary(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = se.activity_episodes(_valid_windows(spark, data_dir))
     return se.with_activity(episodes, read_table(spark, data_dir, "activity_names")).select(
         "run_name", "exp_id", "label", "activity", "start_pos", "end_pos", "seconds", "confidence")
+
+
+def evaluate_activity_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the sequence models by split, subject, recording and kind of activity, all from one set of counts."""
+    flat = se.flatten_windows(_valid_windows(spark, data_dir))
+    counts = flat.groupBy("run_name", "exp_id", "y_true").agg(F.count("*").alias("n"), F.count_if(F.col("y_pred") == F.col("y_true")).alias("right"))
+    users = read_table(spark, data_dir, "recordings").groupBy("exp_id").agg(F.min("user_id").alias("user_id"))
+    kind = F.when(F.col("y_true") < 6, "basic").otherwise("transition")
+    return se.accuracy_by_slice(seq.split_by_key_range(counts.join(users, "exp_id", "left")), {
+        "all": F.lit("all"), "split": F.col("split"), "recording": F.col("exp_id"), "subject": F.col("user_id"), "kind": kind})
+
+
+def evaluate_activity_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many whole activity episodes the sequence models find, and how many they report falsely."""
+    positions = write_and_read(se.episode_positions(_valid_windows(spark, data_dir)), run_path(spark, "evaluate_activity_events", "positions"))
+    return se.with_activity(se.episode_scores(positions), read_table(spark, data_dir, "activity_names")).select(
+        "run_name", "label", "activity", "n_true", "n_predicted", "n_matched", "recall", "precision")

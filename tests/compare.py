@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["sensor_readings", "activity_segments", "activity_names", "raw_lines",
           "grade_manifest", "fundus_images", "backbone_features", "activations",
-          "predictions", "window_scores", "train_runs", "train_steps"]
+          "predictions", "window_scores", "train_runs", "train_steps", "recordings"]
 
 
 def normalise(value, digits: int = 6):

@@ -134,7 +134,7 @@ def test_steps_are_counted_by_the_windows_that_hold_them(spark):
     steps = spark.createDataFrame([(e, t, n, 1, *[float(t)] * 6) for e, n in enumerate((249, 250, 374, 375, 1000)) for t in range(n)],
                                   ["exp_id", "step", "n_steps", "label", *seq.CHANNELS])
     held = {(r.exp_id, r.step): r["count"] for r in seq.window_steps(steps).where("win_no * 125 + 250 <= n_steps").groupBy("exp_id", "step").count().collect()}
-    got = {(r.exp_id, r.step): r.n for r in steps.withColumn("n", step_models.windows_holding()).collect()}
+    got = {(r.exp_id, r.step): r.n for r in steps.withColumn("n", seq.windows_holding()).collect()}
     assert {k: n for k, n in got.items() if n} == held and len(got) == 2248
 
 
