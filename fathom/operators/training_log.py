@@ -24,28 +24,35 @@ def compact_training_log(steps: DataFrame) -> DataFrame:
                     "attempts"))
 
 
-def interval_metrics(compact: DataFrame, runs: DataFrame,
-                     intervals: int = INTERVALS_PER_RUN) -> DataFrame:
-    """Per run and complete block of ``total_steps / intervals`` steps: mean batch loss,
-    example-weighted accuracy (%) and the validation figures logged at the block's last step.
-    A block is reported once the run's last step reaches its end."""
+def with_block_end(log: DataFrame, runs: DataFrame, intervals: int = INTERVALS_PER_RUN) -> DataFrame:
+    """Add ``block_end``, the last step of the block of ``total_steps / intervals`` steps that a row belongs to."""
     interval = F.floor(F.col("total_steps") / F.lit(intervals)).cast("bigint")
-    logs = (compact.join(runs.select("run_id", interval.alias("_interval")), "run_id")
-            .where(F.col("_interval") > 0)
-            .withColumn("_block", F.floor((F.col("step") - 1) / F.col("_interval")) + 1))
-    end = F.col("_block") * F.col("_interval")
-    at_end = F.col("step") == end
-    blocks = logs.groupBy("run_id", "_block", "_interval").agg(
+    return (log.join(runs.select("run_id", interval.alias("_interval")).where("_interval > 0"), "run_id")
+            .withColumn("block_end", F.ceil(F.col("step") / F.col("_interval")) * F.col("_interval")).drop("_interval"))
+
+
+def block_metrics(compact: DataFrame) -> DataFrame:
+    """Per run and block (``step``, its last one): mean batch loss, example-weighted accuracy (%), the validation figures logged at the block's last step,
+    and ``last_step``, the largest step logged so far."""
+    at_end = F.col("step") == F.col("block_end")
+    return compact.groupBy("run_id", "block_end").agg(
         F.avg("loss").alias("train_loss"),
         (F.lit(100.0) * F.sum("n_correct") / F.sum("n_examples")).alias("train_acc"),
-        F.max(F.when(at_end, F.lit(1))).alias("_has_end"),
         F.first(F.when(at_end, F.col("val_loss")), ignorenulls=True).alias("val_loss"),
-        F.first(F.when(at_end, F.col("val_acc")), ignorenulls=True).alias("val_acc"))
-    last = compact.groupBy("run_id").agg(F.max("step").alias("_last"))
-    return (blocks.join(last, "run_id")
-            .where(F.col("_last") >= F.col("_block") * F.col("_interval"))
-            .select("run_id", (F.col("_block") * F.col("_interval")).cast("bigint").alias("step"),
-                    "train_loss", "train_acc", "val_loss", "val_acc"))
+        F.first(F.when(at_end, F.col("val_acc")), ignorenulls=True).alias("val_acc"),
+        F.max("step").alias("last_step")).withColumnRenamed("block_end", "step")
+
+
+def reported_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks of ``block_metrics`` whose end the run's last step has reached."""
+    last = blocks.groupBy("run_id").agg(F.max("last_step").alias("_last"))
+    return (blocks.join(last, "run_id").where(F.col("_last") >= F.col("step"))
+            .select("run_id", "step", "train_loss", "train_acc", "val_loss", "val_acc"))
+
+
+def interval_metrics(compact: DataFrame, runs: DataFrame, intervals: int = INTERVALS_PER_RUN) -> DataFrame:
+    """``block_metrics`` of every block that is complete."""
+    return reported_blocks(block_metrics(with_block_end(compact, runs, intervals)))
 
 
 def run_summary(runs: DataFrame, compact: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fathom.operators.sequences import POS_BIN_WIDTH, pos_bin
 from fathom.session import path_exists
+from fathom.streaming.pruning import touched as touched_by
 
 KEY = ["exp_id", "sensor", "pos"]
 VALUES = ["user_id", "x", "y", "z"]
@@ -38,7 +39,7 @@ def merge_batch(batch: DataFrame, curated_path: str, width: int = POS_BIN_WIDTH)
     incoming = earliest_copies(batch).withColumn("pos_bin", pos_bin("pos", width))
     if path_exists(spark, curated_path):
         touched = incoming.select("exp_id", "pos_bin").distinct()
-        existing = (spark.read.schema(CURATED_SCHEMA).parquet(curated_path)
+        existing = (spark.read.schema(CURATED_SCHEMA).parquet(curated_path).where(touched_by(incoming, "exp_id"))
                     .join(touched, ["exp_id", "pos_bin"], "left_semi"))
         merged = earliest_copies(existing.drop("pos_bin").unionByName(incoming.drop("pos_bin"))) \
             .withColumn("pos_bin", pos_bin("pos", width))

@@ -1,10 +1,8 @@
 """Continuously maintained per-interval training metrics from a stream of training-log rows.
 
-Each micro-batch is appended to a raw log table partitioned by ``run_id``; the runs it touches
-are then recomputed from their whole log (identical rows count once, the latest attempt of a
-re-logged step wins) and their metric partitions rewritten with dynamic partition overwrite.  A
-re-logged step therefore updates a block that was already reported, a replayed batch only adds
-identical rows, and batch boundaries do not change the result.
+The state is a table with the latest attempt of every step, in a folder for each run and block of steps.  A batch reads and replaces only the blocks that its
+rows belong to, and the figures of just these blocks are worked out again: a batch costs as much as the blocks it touches, however long the log
+has become.  A re-logged step corrects a block that was already reported.  A replayed batch changes nothing, and batch boundaries do not matter.
 """
 
 from __future__ import annotations
@@ -12,20 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fathom.operators.training_log import compact_training_log, interval_metrics
+from fathom.operators.training_log import LOG_VALUES, block_metrics, compact_training_log, reported_blocks, with_block_end
+from fathom.session import path_exists
+from fathom.streaming.pruning import touched
 
-METRIC_COLUMNS = ["run_id", "step", "train_loss", "train_acc", "val_loss", "val_acc"]
+STATE_SCHEMA = ("step bigint, loss double, n_examples int, n_correct int, val_loss double, val_acc double, logged_at timestamp, "
+                "run_id bigint, block_end bigint")
+BLOCK_SCHEMA = ("train_loss double, train_acc double, val_loss double, val_acc double, last_step bigint, run_id bigint, step bigint")
+
+
+def _replace(rows: DataFrame, path: str, *keys: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def update_metrics(batch: DataFrame, runs: DataFrame, log_path: str, metrics_path: str) -> None:
-    """Append one batch to the raw log and refresh the metrics of the runs it touches."""
-    spark = batch.sparkSession
-    batch.write.mode("append").partitionBy("run_id").parquet(log_path)
-    touched = batch.select("run_id").distinct()
-    log = spark.read.parquet(log_path).join(touched, "run_id", "left_semi")
-    metrics = interval_metrics(compact_training_log(log), runs).checkpoint()
-    (metrics.select(*METRIC_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(metrics_path))
+    """Merge one batch into the log of the blocks it touches and refresh their metrics."""
+    spark, block = batch.sparkSession, ["run_id", "block_end"]
+    new = with_block_end(batch.select("run_id", "step", *LOG_VALUES), runs)
+    if path_exists(spark, log_path):
+        known = spark.read.schema(STATE_SCHEMA).parquet(log_path).where(touched(new, "run_id") & touched(new, "block_end"))
+        new = new.unionByName(known.join(new.select(*block).distinct(), block, "left_semi"))
+    # the blocks are read from the folders that they replace, so the merged rows are stored first
+    merged = with_block_end(compact_training_log(new), runs).drop("attempts").checkpoint()
+    _replace(merged, log_path, *block)
+    _replace(block_metrics(merged), metrics_path, "run_id", "step")
 
 
 def start_training_monitor(stream: DataFrame, runs: DataFrame, log_path: str, metrics_path: str,
@@ -37,10 +45,6 @@ def start_training_monitor(stream: DataFrame, runs: DataFrame, log_path: str, me
     return writer.start()
 
 
-METRIC_SCHEMA = ("step bigint, train_loss double, train_acc double, val_loss double, "
-                 "val_acc double, run_id bigint")
-
-
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    return spark.read.schema(METRIC_SCHEMA).parquet(metrics_path).select(*METRIC_COLUMNS)
-
+    """The blocks that are complete by now."""
+    return reported_blocks(spark.read.schema(BLOCK_SCHEMA).parquet(metrics_path))

@@ -9,8 +9,10 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from fathom.operators import feed, sequence_eval, upkeep
+from fathom.operators import feed, sequence_eval, training_log, upkeep
 from fathom.plans import activity
+from fathom.sources import raw_text
+from fathom.streaming import training_monitor
 
 
 def files(folder: str) -> dict[str, int]:
@@ -111,3 +113,42 @@ def test_episodes_match_when_most_of_them_is_shared(spark):
         expected[run, c][1] += 1
     got = {(r.run_name, r.label): [r.n_true, r.n_predicted, r.n_matched] for r in sequence_eval.episode_scores(sequence_eval.episode_positions(windows)).collect()}
     assert got == dict(expected) and got["a", 3] == [2, 2, 1] and got["b", 1] == [2, 2, 2]
+
+
+def test_long_files_are_read_in_ranges_with_the_same_line_numbers(spark, tmp_path):
+    """Made-up files with carriage returns, blank lines, no or two newlines at the end, and a line longer than several ranges."""
+    texts = {"a.txt": "".join(f"{i} é{'x' * (i % 90)}\r\n" for i in range(3000)), "b.txt": "one\n\n\ntwo\n\n", "c.txt": "y" * 9000 + "\nlast", "d.txt": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = sorted((name, i, line) for name, text in texts.items() for i, line in enumerate(text.split("\n")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("1000", "4099", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = raw_text.read_text_lines(spark, str(tmp_path))
+            assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect()) == expected
+            assert {r.line_no for r in lines.where("file_name like '%b.txt' and line != ''").collect()} == {0, 3}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_batch_rewrites_only_its_own_blocks(spark, tmp_path):
+    """Made-up logs: run 1 logs steps 1-60, then logs 15-20 again; run 2 stays as it is."""
+    runs = spark.createDataFrame([(1, 100), (2, 100)], "run_id long, total_steps long")
+
+    def log(run, steps, hour, loss):
+        at = datetime.datetime(2026, 2, 1, hour, tzinfo=datetime.timezone.utc)
+        return [(run, s, loss, 32, 16, 0.5 if s % 10 == 0 else None, 50.0 if s % 10 == 0 else None, at) for s in steps]
+
+    schema = "run_id long, step long, loss double, n_examples int, n_correct int, val_loss double, val_acc double, logged_at timestamp"
+    batches = [log(1, range(1, 36), 1, 1.0) + log(2, range(1, 12), 1, 1.0), log(1, range(36, 61), 2, 1.0), log(1, range(15, 21), 3, 4.0), log(1, range(15, 17), 2, 9.0)]
+    seen, paths = [], (f"{tmp_path}/log", f"{tmp_path}/metrics")
+    for k, rows in enumerate(batches):
+        before = files(paths[0])
+        for _ in range(2 if k == 1 else 1):  # one batch is replayed
+            training_monitor.update_metrics(spark.createDataFrame(rows, schema), runs, *paths)
+        seen += rows
+        whole = training_log.interval_metrics(training_log.compact_training_log(spark.createDataFrame(seen, schema)), runs)
+        assert_same_rows(spark_rows(training_monitor.read_metrics(spark, paths[1])), spark_rows(whole), f"batch {k}")
+        changed = {name.split("/run_id=")[1].rsplit("/", 1)[0] for name, _ in set(files(paths[0]).items()) ^ set(before.items())}
+        assert changed == {f"{r[0]}/block_end={-(-r[1] // 10) * 10}" for r in rows}
