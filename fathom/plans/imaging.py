@@ -36,10 +36,8 @@ def _training_image_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("image_id").distinct()
 
 
-def _training_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = _decoded(spark, data_dir).join(_training_image_ids(spark, data_dir), "image_id",
-                                             "left_semi")
-    return im.preprocess_images(decoded)
+def _training_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _images(spark, data_dir).join(_training_image_ids(spark, data_dir), "image_id", "left_semi")
 
 
 def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +65,17 @@ def augmentation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augment_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training images with the planned rotation, flips, crop and shear, per epoch."""
-    prepared = _training_prepared(spark, data_dir)
-    return im.augment_geometry(prepared, im.augmentation_plan(_training_image_ids(spark, data_dir)))
+    return im.augment(_training_images(spark, data_dir), im.GEOMETRY)
 
 
 def augment_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training images with the planned brightness, saturation, hue and contrast, per epoch."""
-    prepared = _training_prepared(spark, data_dir)
-    return im.augment_color(prepared, im.augmentation_plan(_training_image_ids(spark, data_dir)))
+    return im.augment(_training_images(spark, data_dir), im.COLOR)
 
 
 def augmentation_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six review variants of every readable image."""
-    return im.augmentation_variants(im.preprocess_images(_decoded(spark, data_dir)), images=_images(spark, data_dir))
+    return im.augmentation_variants(_images(spark, data_dir))
 
 
 def class_activation_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +113,7 @@ def prepare_grading_examples(spark: SparkSession, data_dir: str, task: str = "bi
     """Label files and photographs to split, labelled, decoded and resized examples, stored per
     split, with rejects (no image, null grade, unreadable image) and the dataset profile.
 
-    Pixels are prepared per image next to the scan; only the small manifest rows meet them in
-    the join, so prepared arrays are never shuffled by the manifest.
+    The manifest rows of a photograph come to it before its pixels are prepared, so prepared arrays are never shuffled.
     """
     manifest = read_table(spark, data_dir, "grade_manifest")
     images = _images(spark, data_dir)
@@ -129,13 +124,12 @@ def prepare_grading_examples(spark: SparkSession, data_dir: str, task: str = "bi
         "row_no", "csv_name", "image_name", "grade", F.lit("null grade").alias("reason"))
     matched, missing = mf.attach_images(labelled.where(F.col("label").isNotNull()), images)
     rows = matched.join(labelled.select("row_no", "split", "label"), "row_no")
-    decoded, unreadable = im.decode_images(images.join(rows.select("image_id").distinct(),
-                                                       "image_id", "left_semi"))
+    _, unreadable = im.decode_images(images.join(rows.select("image_id").distinct(), "image_id", "left_semi"))
     bad_image = rows.join(unreadable.select("image_id"), "image_id").select(
         "row_no", "csv_name", "image_name", "grade", F.lit("unreadable image").alias("reason"))
-    prepared = im.preprocess_images(decoded, size)
-    examples = rows.join(prepared, "image_id").select(
-        "row_no", "split", "label", "image_id", "height", "width", "pixels")
+    keys, same = {"row_no": "bigint", "split": "string", "label": "int"}, im.drawn_parameters(F.lit(0), drawn=())
+    plans = rows.groupBy("image_id").agg(F.collect_list(F.struct(*[F.col(k).cast(t).alias(k) for k, t in keys.items()], *same)).alias("plans"))
+    examples = im.render(images.join(plans, "image_id"), keys, size).select("row_no", "split", "label", "image_id", "height", "width", "pixels")
     base = run_path(spark, "prepare_grading_examples", f"{task}_{size}")
     stored = write_and_read(examples, f"{base}/examples", partition_by=["split"])
     write_table(null_grade.unionByName(missing.select("row_no", "csv_name", "image_name", "grade",
@@ -154,13 +148,12 @@ def prepare_grading_batches(spark: SparkSession, data_dir: str, batch_size: int
     shuffled = sampling.seeded_shuffle(rows.where(training)).join(rows, "row_no")
     in_order = row_index(rows.where(~training).withColumn("_blk", width_block("row_no")), ["split"], ["row_no"], ["_blk"], "position") \
         .withColumn("epoch", F.lit(0)).drop("_blk")
-    schedule = shuffled.unionByName(in_order).select(
-        "split", "epoch", F.floor(F.col("position") / batch_size).cast("bigint").alias("batch_no"),
-        F.pmod("position", F.lit(batch_size)).cast("int").alias("batch_pos"), "row_no", "image_id", "label")
-    plan = rows.where(training).select("row_no", "image_id") \
-        .join(im.augmentation_plan(rows.where(training).select("image_id").distinct()), "image_id").drop("image_id")
-    prepared = examples.where(training).select("row_no", "height", "width", F.lit(3).alias("channels"), "pixels")
-    pixels = im.augment(prepared, plan, on="row_no").select("row_no", "epoch", "pixels") \
-        .unionByName(examples.where(~training).select("row_no", F.lit(0).alias("epoch"), "pixels"))
-    return schedule.join(pixels, ["row_no", "epoch"]).select(
+    keys = {"split": "string", "epoch": "int", "batch_no": "bigint", "batch_pos": "int", "row_no": "bigint", "label": "int"}
+    schedule = shuffled.unionByName(in_order).withColumns({
+        "batch_no": F.floor(F.col("position") / batch_size).cast("bigint"), "batch_pos": F.pmod("position", F.lit(batch_size)).cast("int")})
+    # the places of a photograph in the feed come to it, not its pixels to them
+    drawn, same = im.drawn_parameters(F.col("epoch")), im.drawn_parameters(F.col("epoch"), drawn=())
+    entry = F.struct(*[F.col(k).cast(t).alias(k) for k, t in keys.items()], *[F.when(training, d).otherwise(i).alias(n) for n, d, i in zip(im.IDENTITY, drawn, same)])
+    plans = schedule.groupBy("image_id").agg(F.collect_list(entry).alias("plans"))
+    return im.render(_images(spark, data_dir).join(plans, "image_id"), keys).select(
         "split", "epoch", "batch_no", "batch_pos", "row_no", "image_id", "label", "pixels")

@@ -100,10 +100,8 @@ def test_augmentation_plan_is_repeatable_and_in_range(spark):
 
 def test_augmentation_variants_give_six_rows(spark):
     data = bytes(range(4 * 4 * 3))
-    decoded, _ = im.decode_images(image_rows(spark, [(4, 4, 3, data)]))
-    prepared = im.preprocess_images(decoded, size=4)
     rows = {r.variant: np.asarray(r.pixels).reshape(4, 4, 3)
-            for r in im.augmentation_variants(prepared).collect()}
+            for r in im.augmentation_variants(image_rows(spark, [(4, 4, 3, data)]), size=4).collect()}
     assert set(rows) == set(im.VARIANTS)
     original = rows["original"]
     assert np.allclose(rows["flip_left_right"], original[:, ::-1], atol=1e-5)
@@ -111,6 +109,32 @@ def test_augmentation_variants_give_six_rows(spark):
     assert np.allclose(rows["brightness"], original + 0.1, atol=1e-5)
 
 
+def test_planned_changes_reach_every_photograph_once(spark):
+    """The result equals preparing first and applying each row of the plan, and no pixel array is shuffled."""
+    images = image_rows(spark, [(4, 6, 3, bytes(range(72))), (3, 3, 1, bytes(range(9))), (-1, -1, -1, b"")])
+    prepared = {r.image_id: np.asarray(r.pixels).reshape(5, 5, 3) for r in im.preprocess_images(im.decode_images(images)[0], size=5).collect()}
+    plan = {(r.image_id, r.epoch): r for r in im.augmentation_plan(images).collect()}
+    for drawn, change in ((im.GEOMETRY, im._geometry), (im.COLOR, im._color)):
+        made = im.augment(images, drawn, size=5)
+        got = {(r.image_id, r.epoch): np.asarray(r.pixels).reshape(5, 5, 3) for r in made.collect()}
+        assert got.keys() == {(i, e) for i in prepared for e in range(3)}
+        assert all(np.allclose(pixels, change(prepared[i], plan[i, e]), atol=1e-4) for (i, e), pixels in got.items())
+        assert made.select(F.spark_partition_id()).distinct().count() > 1
+        assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+
+
+def test_each_change_on_known_pixels():
+    img = np.arange(48.0).reshape(4, 4, 3)
+    cut = px.crop_and_resize(img, 0.5, 0.5, 0.99, 0.0)  # the lower left quarter
+    assert (cut[0, 0] == img[2, 0]).all() and (cut[3, 3] == img[3, 1]).all()
+    moved = px.shear(img, 1.0, 0.0)
+    assert (moved[0] == img[0]).all() and (moved[1, :3] == img[1, 1:]).all() and (moved[1, 3] == 0).all() and (moved[3, 1:] == 0).all()
+    red = np.array([[[1.0, 0.25, 0.25]]])
+    assert np.allclose(px.adjust_color(red, 0, 0.0, 0, 1), 1.0)  # grey of the same value
+    assert np.allclose(px.adjust_color(red, 0, 1.0, 1 / 3, 1), [[[0.25, 1.0, 0.25]]])
+    assert np.allclose(px.adjust_color(np.array([[[0.2] * 3, [0.4] * 3]]), 0.1, 1, 0, 2), [[[0.2] * 3, [0.6] * 3]])  # around the mean of 0.4
+
+
 def test_class_activation_map_hand_case(spark):
     acts = spark.createDataFrame([(7, "pool", 0, 0, 0, 1.0, 2.0), (7, "pool", 0, 1, 0, 3.0, -1.0),
                                   (7, "pool", 0, 1, 0, 3.0, -1.0)],
