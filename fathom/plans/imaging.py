@@ -12,7 +12,7 @@ from fathom.operators import manifest as mf
 from fathom.operators import sampling
 from fathom.operators.ranking import row_index, width_block
 from fathom.session import run_path
-from fathom.sources.image_files import image_store_files
+from fathom.sources import image_files, label_files
 from fathom.sources.store import write_and_read, write_table
 from fathom.tables import read_table
 
@@ -42,7 +42,7 @@ def _training_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image store as files: path, size in bytes and raw content."""
-    return image_store_files(_images(spark, data_dir))
+    return image_files.image_store_files(_images(spark, data_dir))
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +139,37 @@ def prepare_grading_examples(spark: SparkSession, data_dir: str, task: str = "bi
     return stored
 
 
+def prepare_delivery(spark: SparkSession, folder: str, size: int = im.TARGET_SIZE) -> DataFrame:
+    """A delivery folder of photographs to split, binarised, decoded and resized examples, stored per split.
+
+    ``folder`` holds ``train.csv`` and ``test.csv`` and the photographs ``images/train/NAME.jpg`` and ``images/test/NAME.jpg`` of the names listed there.
+    A label row without a grade, a photograph or a readable photograph gives no example and is stored among the rejects with the reason.  Examples
+    are told by label file and line, so reading a folder again gives the same rows.
+    """
+    folder = folder.rstrip("/")
+    listed = label_files.read_label_file(spark, f"{folder}/train.csv").union(label_files.read_label_file(spark, f"{folder}/test.csv"))
+    file = F.regexp_extract("path", "/images/([^/]+/[^/]+)$", 1).alias("file")
+    files = image_files.scan_image_files(spark, f"{folder}/images").select(file, F.lit(True).alias("found"))
+    photographs = image_files.read_image_folder(spark, f"{folder}/images").select(file, "image")
+    base = run_path(spark, "prepare_delivery")
+    rows = mf.binarize_label(mf.tail_split(listed, SPLIT_FRACTION)).withColumn(
+        "file", F.concat(F.regexp_replace("csv_name", "[.]csv$", "/"), "image_name", F.lit(".jpg")))
+    rows = write_and_read(rows.join(files, "file", "left"), f"{base}/label_rows")
+
+    keys = {"csv_name": "string", "line_no": "bigint", "image_name": "string", "split": "string", "label": "int"}
+    same = im.drawn_parameters(F.lit(0), drawn=())
+    plans = (rows.where("found and label is not null").withColumnRenamed("row_no", "line_no")
+             .groupBy("file").agg(F.collect_list(F.struct(*keys, *same)).alias("plans")))
+    wanted = photographs.join(plans, "file").withColumn("image_id", F.xxhash64("file"))
+    examples = write_and_read(im.render(wanted, keys, size).select(*keys, "height", "width", "pixels"), f"{base}/examples", partition_by=["split"])
+
+    done = examples.select("csv_name", F.col("line_no").alias("row_no"), F.lit(True).alias("done"))
+    reason = (F.when(F.col("label").isNull(), "null grade").when(F.col("found").isNull(), "no photograph").otherwise("unreadable photograph"))
+    write_table(rows.join(done, ["csv_name", "row_no"], "left").where("done is null")
+                .select("csv_name", F.col("row_no").alias("line_no"), "image_name", "grade", reason.alias("reason")), f"{base}/rejects")
+    return examples
+
+
 def prepare_grading_batches(spark: SparkSession, data_dir: str, batch_size: int = sampling.BATCH_SIZE) -> DataFrame:
     """The whole feed of an image model: training examples augmented and shuffled anew in epochs 0 to 2, validation and test examples
     unchanged in file order as epoch 0, all cut into batches (only the last of an epoch may be short)."""
