@@ -222,6 +222,17 @@ def test_languages_are_told_apart_on_unseen_text(spark, nothing):
     assert unknown.languages == [] and unknown.predict(language.Grams(3), ["abc", None])[0] == ["und", "und"]
 
 
+def test_scripts_of_thousands_of_signs_are_told_apart(spark):
+    """Signs that rarely come three times in the same order: single ones have to tell the scripts apart."""
+    draw = random.Random(4)
+    signs = {"aa": range(0x4E00, 0x5A00), "bb": range(0x5A00, 0x6600), "cc": range(0xAC00, 0xB800)}
+    made = [(i, " ".join("".join(map(chr, draw.choices(signs[lang], k=3))) for _ in range(20)), lang, None, 1) for i, lang in enumerate(list(signs) * 400)]
+    known = language.fit(spark.createDataFrame(made[:900], SCHEMA))
+    found, _, share = known.predict(language.Grams(3), [m[1] for m in made[900:]] + ["abc def ghi"])
+    assert found[:-1] == [m[2] for m in made[900:]]
+    assert share[:-1].min() > 0.25 and share[-1] < 0.1
+
+
 def test_a_rare_language_is_learned_beside_a_very_common_one(spark):
     docs = [(i, "abc bca cab", "aa", None, 1) for i in range(3000)] + [(5000 + i, "xyz zyx yxz", "bb", None, 1) for i in range(2)]
     known = language.fit(spark.createDataFrame(docs, SCHEMA), max_docs=100)
