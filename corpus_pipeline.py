@@ -10,13 +10,16 @@ from fathom.llm.tables import stored
 from fathom.tables import read_table
 
 
+LEAST_KNOWN = 0.2  # texts in a learned language have over half of their n-grams in its filter
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or letters.  Without any labelled document there is
-    nothing to tell languages by, and all stay."""
+    """Drop documents that are in none of the languages of labelled documents: those without text or letters, and those of whose n-grams the nearest
+    language has less than ``LEAST_KNOWN``.  Without any labelled document there is nothing to tell languages by, and all stay."""
     known = language.fit(docs)
     if not known.languages:
         return docs
-    return docs.where(language.language(known, F.col("text"))["lang"] != language.UNKNOWN)
+    return docs.where(language.language(known, F.col("text"))["known"] >= LEAST_KNOWN)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
