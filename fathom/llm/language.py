@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from .tables import stored
 from .words import batches, mix
 
-_SEED = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _HELD = 1 << 21  # counts that a task merges at a time
 UNKNOWN = "und"
 
 
 def _places(grams: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two slots of each n-gram; ``slots`` is a power of two."""
-    return tuple((mix(grams ^ s) & np.uint64(slots - 1)).astype(np.int64) for s in _SEED)
+    """The two slots of each n-gram, from the two halves of its hash; ``slots`` is a power of two."""
+    return tuple(((grams >> np.uint64(shift)) & np.uint64(slots - 1)).astype(np.int64) for shift in (0, 32))
 
 
 def _letters() -> np.ndarray:
