@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from fathom.session import path_exists
 
 MOST = 10_000
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
+def read_touched(batch: DataFrame, path: str, schema: str, *keys: str) -> DataFrame | None:
+    """The stored rows in those partitions (by the integer columns ``keys``) that ``batch`` has rows for; None if there are none yet.
 
-def touched(batch: DataFrame, key: str) -> Column:
-    """A filter on partition column ``key`` that keeps the values of ``batch``, so that other folders are not even listed as input.  A batch with more than
-    ``MOST`` values gets no filter; a join has to follow in any case."""
-    values = [r[0] for r in batch.select(key).distinct().limit(MOST + 1).collect()]
-    return F.col(key).isin(values) if len(values) <= MOST else F.lit(True)
+    Only the folders of these partitions are looked up and listed, so a batch costs the same however large the table has become.  For a batch with more
+    than ``MOST`` partitions the whole table is listed.
+    """
+    spark, touched = batch.sparkSession, batch.select(*keys).distinct()
+    reader, values = spark.read.schema(schema), touched.limit(MOST + 1).collect()
+    if len(values) > MOST:
+        return reader.parquet(path).join(touched, list(keys), "left_semi") if path_exists(spark, path) else None
+    folders = ["/".join([path, *(f"{k}={NO_VALUE if v is None else v}" for k, v in zip(keys, row))]) for row in values]
+    known = [folder for folder in folders if path_exists(spark, folder)]
+    return reader.option("basePath", path).parquet(*known) if known else None

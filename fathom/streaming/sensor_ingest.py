@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fathom.operators.sequences import POS_BIN_WIDTH, pos_bin
-from fathom.session import path_exists
-from fathom.streaming.pruning import touched as touched_by
+from fathom.streaming.pruning import read_touched
 
 KEY = ["exp_id", "sensor", "pos"]
 VALUES = ["user_id", "x", "y", "z"]
@@ -35,12 +34,9 @@ def earliest_copies(rows: DataFrame) -> DataFrame:
 
 def merge_batch(batch: DataFrame, curated_path: str, width: int = POS_BIN_WIDTH) -> None:
     """Merge one batch of readings into the curated table."""
-    spark = batch.sparkSession
     incoming = earliest_copies(batch).withColumn("pos_bin", pos_bin("pos", width))
-    if path_exists(spark, curated_path):
-        touched = incoming.select("exp_id", "pos_bin").distinct()
-        existing = (spark.read.schema(CURATED_SCHEMA).parquet(curated_path).where(touched_by(incoming, "exp_id"))
-                    .join(touched, ["exp_id", "pos_bin"], "left_semi"))
+    existing = read_touched(batch.select("exp_id", pos_bin("pos", width).alias("pos_bin")), curated_path, CURATED_SCHEMA, "exp_id", "pos_bin")
+    if existing is not None:
         merged = earliest_copies(existing.drop("pos_bin").unionByName(incoming.drop("pos_bin"))) \
             .withColumn("pos_bin", pos_bin("pos", width))
         # The merged partitions are read from the table they replace, so the result is written

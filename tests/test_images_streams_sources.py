@@ -183,6 +183,17 @@ def test_sensor_ingest_keeps_the_earliest_copy_across_batches_and_restarts(spark
     assert out[(1, "acc", 1)].y is None
 
 
+def test_a_batch_lists_only_the_partitions_it_touches(spark, scratch):
+    from fathom.streaming.pruning import read_touched
+    schema, path = "v int, a bigint, b bigint", os.path.join(scratch, "stored")
+    assert read_touched(spark.range(1).selectExpr("id a", "id b"), path, schema, "a", "b") is None
+    spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 2, 1), (4, 1, None)], schema).write.partitionBy("a", "b").parquet(path)
+    batch = spark.createDataFrame([(1, 2), (1, None), (1, 2), (3, 1)], "a bigint, b bigint")
+    found = read_touched(batch, path, schema, "a", "b")
+    assert sorted(tuple(r) for r in found.select("v", "a").collect()) == [(2, 1), (4, 1)]
+    assert {os.path.basename(os.path.dirname(f)) for f in found.inputFiles()} == {"b=2", "b=__HIVE_DEFAULT_PARTITION__"}
+
+
 def test_training_monitor_updates_a_reported_block(spark, scratch):
     from fathom.operators.training_log import compact_training_log, interval_metrics
     from fathom.streaming import training_monitor

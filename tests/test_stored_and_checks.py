@@ -124,11 +124,11 @@ def test_streams_start_anew_when_a_table_was_replaced(spark, sf0001, sf001, tmp_
     """Files that are added are taken in; after one was replaced, nothing made from the old one is left."""
     tables = ("sensor_readings", "train_steps", "train_runs")
     for name in tables:
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = [job(spark, str(tmp_path)).count() for job in (streams.stream_sensor_ingest, streams.stream_training_monitor)]
     assert before == [job(spark, str(tmp_path)).count() for job in (streams.stream_sensor_ingest, streams.stream_training_monitor)]
     for name in tables:
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     after = [job(spark, str(tmp_path)).count() for job in (streams.stream_sensor_ingest, streams.stream_training_monitor)]
     assert after == [spark.read.parquet(f"{sf001}/sensor_readings.parquet").select("exp_id", "sensor", "pos").distinct().count(),
                      training.interval_metrics(spark, sf001).count()] and after > before
