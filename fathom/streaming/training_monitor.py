@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fathom.operators.training_log import LOG_VALUES, block_metrics, compact_training_log, reported_blocks, with_block_end
-from fathom.session import path_exists
-from fathom.streaming.pruning import touched
+from fathom.streaming.pruning import read_touched
 
 STATE_SCHEMA = ("step bigint, loss double, n_examples int, n_correct int, val_loss double, val_acc double, logged_at timestamp, "
                 "run_id bigint, block_end bigint")
@@ -25,11 +24,11 @@ def _replace(rows: DataFrame, path: str, *keys: str) -> None:
 
 def update_metrics(batch: DataFrame, runs: DataFrame, log_path: str, metrics_path: str) -> None:
     """Merge one batch into the log of the blocks it touches and refresh their metrics."""
-    spark, block = batch.sparkSession, ["run_id", "block_end"]
+    block = ["run_id", "block_end"]
     new = with_block_end(batch.select("run_id", "step", *LOG_VALUES), runs)
-    if path_exists(spark, log_path):
-        known = spark.read.schema(STATE_SCHEMA).parquet(log_path).where(touched(new, "run_id") & touched(new, "block_end"))
-        new = new.unionByName(known.join(new.select(*block).distinct(), block, "left_semi"))
+    known = read_touched(new, log_path, STATE_SCHEMA, *block)
+    if known is not None:
+        new = new.unionByName(known)
     # the blocks are read from the folders that they replace, so the merged rows are stored first
     merged = with_block_end(compact_training_log(new), runs).drop("attempts").checkpoint()
     _replace(merged, log_path, *block)
