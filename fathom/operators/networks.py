@@ -27,6 +27,7 @@ BLOCK_ROWS = 8192
 BATCH = 128
 _RATE = 0.003
 _FAN_IN = 32
+_TO_DRIVER = 4
 
 
 @dataclass(frozen=True)
@@ -105,8 +106,8 @@ def _shaped(flat: np.ndarray, like: Sequence[Parameters]) -> list[Parameters]:
     return [[next(parts).reshape(p.shape) for p in params] for params in like]
 
 
-def _totals(sums: DataFrame) -> np.ndarray:
-    """The sum of the arrays ``total`` of all rows, added up in the tasks until few are left."""
+def _added(sums: DataFrame) -> DataFrame:
+    """Arrays ``total`` added up in the tasks until at most ``_TO_DRIVER`` are left."""
     def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for frame in frames:
@@ -116,11 +117,16 @@ def _totals(sums: DataFrame) -> np.ndarray:
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["total"])
 
-    parts = sums.rdd.getNumPartitions()
-    while parts > _FAN_IN:
+    parts, sums = sums.rdd.getNumPartitions(), sums.mapInArrow(add, "total array<double>")
+    while parts > _TO_DRIVER:
         parts = -(-parts // _FAN_IN)
         sums = sums.repartition(parts).mapInArrow(add, "total array<double>")
-    return np.sum([np.array(r.total) for r in sums.collect()], axis=0)
+    return sums
+
+
+def _totals(sums: DataFrame) -> np.ndarray:
+    """The sum of the arrays ``total`` of all rows."""
+    return np.sum([np.array(r.total) for r in _added(sums).collect()], axis=0)
 
 
 def blocks(rows: DataFrame, name: str) -> DataFrame:

@@ -65,6 +65,12 @@ def test_trials_fitted_together_equal_single_fits(spark, ring, monkeypatch, tmp_
     assert accuracy(nn.load(spark, f"{tmp_path}/networks"), ring) == [linear, deep, held_out]
 
 
+def test_the_driver_gets_few_sums(spark):
+    sums = spark.range(300, numPartitions=40).selectExpr("array(double(id), 1d) total")
+    assert nn._added(sums).count() <= nn._TO_DRIVER
+    assert nn._totals(sums).tolist() == [44850, 300]
+
+
 def test_no_rows_can_be_fitted(ring):
     fitted = nn.fit(ring.where("false"), [nn.Trial(4)], 2, 2)
     assert len(fitted.networks) == 1 and np.isfinite(fitted.networks[0][0]).all()
