@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,11 @@ from fathom.sources.store import write_and_read
 BLOCK_ROWS = 8192
 BATCH = 128
 _RATE = 0.003
+STACK = 64
 _FAN_IN = 32
 _TO_DRIVER = 4
+# Where there are fewer blocks than this, the networks are dealt to several tasks as well.
+_TASKS = 1
 
 
 @dataclass(frozen=True)
@@ -48,52 +52,70 @@ def initial(trial: Trial, n_in: int, n_out: int, seed: int) -> Parameters:
 
 
 def outputs(params: Parameters, x: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The last layer's outputs and its inputs.  ``mask`` scales hidden units: 0 for dropped ones."""
+    """The last layer's outputs and its inputs.  ``mask`` scales hidden units: 0 for dropped ones.  Several networks of one shape may come at once, stacked
+    along a first axis of all arrays."""
     for weights, bias in zip(params[:-2:2], params[1:-2:2]):
-        x = np.maximum(x @ weights + bias, 0)
+        x = np.maximum(x @ weights + bias[..., None, :], 0)
         x = x if mask is None else x * mask
-    return x @ params[-2] + params[-1], x
+    return x @ params[-2] + params[-1][..., None, :], x
 
 
-def loss_and_gradient(params: Parameters, x: np.ndarray, y: np.ndarray, weight: np.ndarray, l2: float, mask: np.ndarray | None = None) -> tuple[float, Parameters]:
+def loss_and_gradient(params: Parameters, x: np.ndarray, y: np.ndarray, weight: np.ndarray, l2: float | np.ndarray, mask: np.ndarray | None = None,
+                      with_loss: bool = True) -> tuple[float | np.ndarray | None, Parameters]:
     """Weighted mean loss of a batch, with the penalty ``l2 / 2`` times the squared weights, and its gradient.  A network with one output is
-    fitted to numbers by absolute error, one with more to classes by cross-entropy."""
+    fitted to numbers by absolute error, one with more to classes by cross-entropy.  Networks may be stacked as in ``outputs``."""
     out, last = outputs(params, x, mask)
-    share = weight / weight.sum()
-    if out.shape[1] == 1:
-        error = out[:, 0] - y
-        loss, slope = float(share @ np.abs(error)), (share * np.sign(error))[:, None]
+    share, loss, penalty = weight / weight.sum(axis=-1, keepdims=True), None, np.asarray(l2, x.dtype)[..., None, None]
+    if out.shape[-1] == 1:
+        error = out[..., 0] - y
+        losses, slope = np.abs(error), (share * np.sign(error))[..., None]
     else:
-        out = out - out.max(axis=1, keepdims=True)
-        logs = out - np.log(np.exp(out).sum(axis=1, keepdims=True))
-        rows = np.arange(len(y))
-        loss, slope = float(-share @ logs[rows, y.astype(int)]), np.exp(logs)
-        slope[rows, y.astype(int)] -= 1
-        slope *= share[:, None]
-    gradient = [last.T @ slope + l2 * params[-2], slope.sum(axis=0)]
+        # class by class, as NumPy is slow at reducing a short last axis
+        out = out - reduce(np.maximum, np.moveaxis(out, -1, 0))[..., None]
+        slope = np.exp(out)
+        total, own = reduce(np.add, np.moveaxis(slope, -1, 0))[..., None], y[..., None] == np.arange(out.shape[-1])
+        losses = np.log(total[..., 0]) - (out * own).sum(axis=-1) if with_loss else None
+        slope = (slope / total - own) * share[..., None]
+    if with_loss:
+        loss = (share * losses).sum(axis=-1) + l2 / 2 * sum((w * w).sum(axis=(-2, -1)) for w in params[::2])
+    gradient = [last.swapaxes(-1, -2) @ slope + penalty * params[-2], np.einsum("...rc->...c", slope)]
     if len(params) == 4:
-        slope = (slope @ params[2].T) * (last > 0) * (1 if mask is None else mask)
-        gradient = [x.T @ slope + l2 * params[0], slope.sum(axis=0), *gradient]
-    return loss + l2 / 2 * sum(float((w * w).sum()) for w in params[::2]), gradient
-
-
-def _steps(params: Parameters, trial: Trial, x: np.ndarray, y: np.ndarray, weight: np.ndarray, epochs: int, rate: float, draw: np.random.Generator) -> Parameters:
-    """The parameters after some epochs of small batches, with step sizes by Adam."""
-    params = [p.copy() for p in params]
+        slope = (slope @ params[2].swapaxes(-1, -2)) * (last > 0)
+        slope = slope if mask is None else slope * mask
+        gradient = [x.swapaxes(-1, -2) @ slope + penalty * params[0], np.einsum("...rc->...c", slope), *gradient]
+    return loss, gradient
+
+
+def _steps(stack: Sequence[Parameters], trials: Sequence[Trial], x: np.ndarray, y: np.ndarray, weight: np.ndarray, epochs: int, rate: float,
+           draws: Sequence[np.random.Generator]) -> list[Parameters]:
+    """The parameters of networks of one shape after some epochs of small batches, with step sizes by Adam.  Each network has its own order of the rows; all
+    take their steps together, as a step of a small network is mostly overhead."""
+    params = [np.stack(p) for p in zip(*stack)]
+    l2, hidden = np.array([t.l2 for t in trials], x.dtype), trials[0].hidden
     mean, square, t = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for _ in range(epochs):
-        order = draw.permutation(len(x))
+        order = np.stack([draw.permutation(len(x)) for draw in draws])
         for i in range(0, len(x), BATCH):
-            rows, t = order[i:i + BATCH], t + 1
+            rows, t = order[:, i:i + BATCH], t + 1
             mask = None
-            if trial.hidden and trial.dropout:
-                mask = ((draw.random((len(rows), trial.hidden), dtype=np.float32) >= trial.dropout) / (1 - trial.dropout)).astype(x.dtype)
-            _, gradient = loss_and_gradient(params, x[rows], y[rows], weight[rows], trial.l2, mask)
+            if hidden and any(trial.dropout for trial in trials):
+                mask = np.stack([(draw.random((rows.shape[1], hidden), dtype=np.float32) >= trial.dropout) * x.dtype.type(1 / (1 - trial.dropout)) if trial.dropout
+                                 else np.ones((rows.shape[1], hidden), x.dtype) for draw, trial in zip(draws, trials)])
+            _, gradient = loss_and_gradient(params, x.take(rows, axis=0), y.take(rows), weight.take(rows), l2, mask, with_loss=False)
             for p, g, m, s in zip(params, gradient, mean, square):
                 m += 0.1 * (g - m)
                 s += 0.001 * (g * g - s)
                 p -= rate * (m / (1 - 0.9 ** t)) / (np.sqrt(s / (1 - 0.999 ** t)) + 1e-7)
-    return params
+    return [[p[k] for p in params] for k in range(len(trials))]
+
+
+def _stacks(trials: Sequence[Trial]) -> list[list[int]]:
+    """The numbers of the trials whose networks can take their steps together, the largest stacks of parameters first."""
+    alike: dict[tuple, list[int]] = {}
+    for k, trial in enumerate(trials):
+        alike.setdefault((trial.hidden, trial.held_out), []).append(k)
+    stacks = [ks[i:i + STACK] for ks in alike.values() for i in range(0, len(ks), STACK)]
+    return sorted(stacks, key=lambda ks: -len(ks) * (trials[ks[0]].hidden or 1))
 
 
 def _flat(networks: Sequence[Parameters]) -> np.ndarray:
@@ -183,30 +205,38 @@ def fit(rows: DataFrame, trials: Sequence[Trial], n_in: int, n_out: int, passes:
         mean = moments[1:n_in + 1] / moments[0]
         deviation = np.sqrt(np.maximum(moments[n_in + 1:] / moments[0] - mean ** 2, 0))
         deviation[deviation < 1e-6] = 1.0
+    stacks, count = _stacks(trials), packed.count()
+    lots = min(len(stacks), max(1, _TASKS // count))
+    work = packed.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    if lots > 1:
+        work = work.repartitionById(count * lots, F.col("block") * lots + F.col("lot"))
+    sizes = [sum(p.size for p in params) + 1 for params in networks]
+    starts = np.cumsum([0, *sizes])
     for turn in range(passes):
         shared = spark.sparkContext.broadcast([[p.astype(np.float32) for p in params] for params in networks])
         rate = _RATE * (1 - turn / passes)
 
         def walk(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for frame in frames:
-                for block, x, y, fold, weight in zip(*(frame.column(c) for c in ("block", "x", "y", "fold", "weight"))):
+                for block, x, y, fold, weight, lot in zip(*(frame.column(c) for c in ("block", "x", "y", "fold", "weight", "lot"))):
                     y, fold, weight = (c.values.to_numpy(zero_copy_only=False) for c in (y, fold, weight))
                     x = ((x.values.to_numpy().reshape(len(y), n_in) - mean) / deviation).astype(np.float32)
-                    out = []
-                    for k, (trial, params) in enumerate(zip(trials, shared.value)):
-                        seen = slice(None) if trial.held_out is None else fold != trial.held_out
+                    out = np.zeros(starts[-1])
+                    for ks in stacks[lot.as_py()::lots]:
+                        held_out = trials[ks[0]].held_out
+                        seen = slice(None) if held_out is None else fold != held_out
                         n = float(weight[seen].sum())
-                        draw = np.random.default_rng([seed, turn, block.as_py(), k])
-                        moved = _steps(params, trial, x[seen], y[seen], weight[seen], epochs, rate, draw) if n else params
-                        out += [np.array([n]), n * _flat([moved]).astype(np.float64)]
-                    yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(out)], pa.list_(pa.float64()))], ["total"])
-
-        sums, at = _totals(packed.mapInArrow(walk, "total array<double>")), 0
+                        if n:
+                            draws = [np.random.default_rng([seed, turn, block.as_py(), k]) for k in ks]
+                            moved = _steps([shared.value[k] for k in ks], [trials[k] for k in ks], x[seen], y[seen], weight[seen], epochs, rate, draws)
+                            for k, params in zip(ks, moved):
+                                out[starts[k]], out[starts[k] + 1:starts[k + 1]] = n, n * _flat([params]).astype(np.float64)
+                    yield pa.RecordBatch.from_arrays([pa.array([out], pa.list_(pa.float64()))], ["total"])
+
+        sums = _totals(work.mapInArrow(walk, "total array<double>"))
         for k, params in enumerate(networks):
-            size = sum(p.size for p in params)
-            if sums[at]:
-                networks[k] = _shaped(sums[at + 1:at + 1 + size] / sums[at], [params])[0]
-            at += size + 1
+            if sums[starts[k]]:
+                networks[k] = _shaped(sums[starts[k] + 1:starts[k + 1]] / sums[starts[k]], [params])[0]
         shared.destroy()
     return Fitted(mean, deviation, networks)
 

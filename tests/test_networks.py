@@ -71,6 +71,19 @@ def test_the_driver_gets_few_sums(spark):
     assert nn._totals(sums).tolist() == [44850, 300]
 
 
+def test_networks_of_one_shape_take_their_steps_together():
+    trials = [nn.Trial(l2=0.1), nn.Trial(8), nn.Trial(), nn.Trial(8, 0.2), nn.Trial(held_out=1)]
+    assert sorted(nn._stacks(trials)) == [[0, 2], [1, 3], [4]]
+    draw = np.random.default_rng(6)
+    x, y, weight = draw.normal(size=(300, 4)).astype("f4"), draw.integers(0, 3, 300).astype("f4"), draw.random(300).astype("f4")
+    for ks in ([0, 2], [1, 3]):
+        some, own = [trials[k] for k in ks], [[p.astype("f4") for p in nn.initial(trials[k], 4, 3, k)] for k in ks]
+        together = nn._steps(own, some, x, y, weight, 2, 0.01, [np.random.default_rng(k) for k in ks])
+        for k, trial, params, found in zip(ks, some, own, together):
+            alone, = nn._steps([params], [trial], x, y, weight, 2, 0.01, [np.random.default_rng(k)])
+            assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(alone, found))
+
+
 def test_no_rows_can_be_fitted(ring):
     fitted = nn.fit(ring.where("false"), [nn.Trial(4)], 2, 2)
     assert len(fitted.networks) == 1 and np.isfinite(fitted.networks[0][0]).all()
