@@ -31,7 +31,7 @@ STACK = 64
 _FAN_IN = 32
 _TO_DRIVER = 4
 # Where there are fewer blocks than this, the networks are dealt to several tasks as well.
-_TASKS = 1
+_TASKS = 64
 
 
 @dataclass(frozen=True)

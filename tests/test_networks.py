@@ -84,6 +84,14 @@ def test_networks_of_one_shape_take_their_steps_together():
             assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(alone, found))
 
 
+def test_networks_are_dealt_to_several_tasks(ring, monkeypatch):
+    trials = [nn.Trial(4 + k) for k in range(3)]
+    dealt = nn.fit(ring, trials, 2, 2, passes=2, epochs=2)
+    monkeypatch.setattr(nn, "_TASKS", 1)
+    whole = nn.fit(ring, trials, 2, 2, passes=2, epochs=2)
+    assert all(np.allclose(a, b, atol=1e-5) for p, q in zip(dealt.networks, whole.networks) for a, b in zip(p, q))
+
+
 def test_no_rows_can_be_fitted(ring):
     fitted = nn.fit(ring.where("false"), [nn.Trial(4)], 2, 2)
     assert len(fitted.networks) == 1 and np.isfinite(fitted.networks[0][0]).all()
