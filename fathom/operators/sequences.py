@@ -21,6 +21,8 @@ SENSORS = {"acc": ["acc_x", "acc_y", "acc_z"], "gyro": ["gyro_x", "gyro_y", "gyr
 # Positions per bin of a recording: the unit of parallelism for a long recording.
 POS_BIN_WIDTH = 1 << 16
 
+SAMPLES_PER_TASK = 1 << 19
+
 # Default activity classes (1-12) and the default experiment-id ranges of the three splits.
 ACTIVITY_IDS = (1, 12)
 SPLIT_RANGES = [(1, 43, "train"), (44, 55, "test")]
@@ -43,8 +45,15 @@ def _with_bin(df: DataFrame, width: int = POS_BIN_WIDTH) -> DataFrame:
 # Alignment and labelling
 # ---------------------------------------------------------------------------------------------
 
+def tasks_for(readings: DataFrame) -> int | None:
+    """How many tasks readings should be dealt to if little more than their positions is used.  Such narrow rows are tiny when compressed, so adaptive
+    execution, which goes by bytes, would leave tens of millions of them to one task.  None for a table small enough for it to decide."""
+    tasks = readings.count() // SAMPLES_PER_TASK
+    return max(tasks, int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if tasks > 1 else None
+
+
 def align_sensors(readings: DataFrame, keep_bin: bool = False,
-                  width: int = POS_BIN_WIDTH) -> DataFrame:
+                  width: int = POS_BIN_WIDTH, tasks: int | None = None) -> DataFrame:
     """Pair accelerometer and gyroscope samples by ``(exp_id, pos)`` into six-channel rows.
 
     Copies of a sample (equal ``exp_id, sensor, pos``) count once; a position seen by either
@@ -58,7 +67,7 @@ def align_sensors(readings: DataFrame, keep_bin: bool = False,
         is_sensor = F.col("sensor") == F.lit(sensor)
         for axis, name in zip(("x", "y", "z"), names):
             picks.append(F.max(F.when(is_sensor, F.col(axis))).alias(name))
-    aligned = (binned.repartition("exp_id", "pos_bin")
+    aligned = (binned.repartition(*([tasks] if tasks else []), "exp_id", "pos_bin")
                .groupBy("exp_id", "pos_bin", "pos")
                .agg(F.max("user_id").alias("user_id"), *picks))
     cols = ["exp_id", "user_id", "pos", *CHANNELS] + (["pos_bin"] if keep_bin else [])
@@ -115,7 +124,7 @@ def label_by_interval(samples: DataFrame, segments: DataFrame, keep_bin: bool =
 
 
 def label_timeline(samples: DataFrame, segments: DataFrame, fill: int = -1,
-                   width: int = POS_BIN_WIDTH) -> DataFrame:
+                   width: int = POS_BIN_WIDTH, keep_bin: bool = False) -> DataFrame:
     """Label every sample with the interval ``seg_start <= pos <= seg_end`` of largest
     ``seg_no`` covering it, or ``fill`` when none does.  The aggregation after the join is
     keyed by a superset of the join key, so it needs no second shuffle."""
@@ -133,7 +142,7 @@ def label_timeline(samples: DataFrame, segments: DataFrame, fill: int = -1,
                 .agg(F.max_by(F.col("i.act_id"), F.col("i.seg_no")).alias("act_id"),
                      *[F.any_value(F.col(f"s.{c}")).alias(c) for c in CHANNELS]))
     label = F.coalesce((F.col("act_id") - 1).cast("int"), F.lit(fill)).alias("label")
-    return labelled.select("exp_id", "pos", label, *CHANNELS)
+    return labelled.select("exp_id", "pos", label, *CHANNELS, *(["pos_bin"] if keep_bin else []))
 
 
 def assemble_features(labelled: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -363,29 +372,18 @@ def label_runs(timeline: DataFrame, unlabelled: int = -1,
                width: int = POS_BIN_WIDTH) -> DataFrame:
     """Maximal runs of one label along consecutive positions, as ``[run_start, run_end)``.
 
-    Each sample is paired with its predecessor through one keyed aggregation (no window over a
-    recording).  Run starts and run ends are few; the k-th start of a label pairs with its k-th
-    end.
+    Runs are first found within each bin of positions, where a window over the samples is bounded.  A run that touches its bin's edge may go on in the next
+    bin; only these, at most two per bin, are then joined along the recording.
     """
-    rows = timeline.select("exp_id", "pos", "label")
-    shifted = rows.select("exp_id", (F.col("pos") + 1).alias("pos"),
-                          F.lit(None).cast("int").alias("label"),
-                          F.col("label").alias("prev"))
-    paired = (rows.withColumn("prev", F.lit(None).cast("int")).unionByName(shifted)
-              .groupBy("exp_id", "pos")
-              .agg(F.max("label").alias("label"), F.max("prev").alias("prev")))
-    lab, prev = F.col("label"), F.col("prev")
-    starts = paired.where(lab.isNotNull() & (lab != unlabelled)
-                          & (prev.isNull() | (prev != lab))).select("exp_id", "label", "pos")
-    ends = paired.where(prev.isNotNull() & (prev != unlabelled)
-                        & (lab.isNull() | (lab != prev))) \
-        .select("exp_id", prev.alias("label"), "pos")
-
-    def numbered(df: DataFrame, name: str) -> DataFrame:
-        staged = df.withColumn("_blk", pos_bin("pos", width))
-        return (row_index(staged, ["exp_id", "label"], ["pos"], ["_blk"], "_k")
-                .select("exp_id", "label", "_k", F.col("pos").alias(name)))
-
-    return (numbered(starts, "run_start").join(numbered(ends, "run_end"),
-                                               ["exp_id", "label", "_k"])
+    rows = _with_bin(timeline, width).select("exp_id", "pos_bin", "pos", "label").where(
+        (F.col("label") != unlabelled) & F.col("exp_id").isNotNull() & F.col("pos").isNotNull())
+    # the position and the rank among the label's positions rise together as long as a run lasts
+    island = F.col("pos") - F.dense_rank().over(Window.partitionBy("exp_id", "pos_bin", "label").orderBy("pos"))
+    parts = (rows.withColumn("_island", island).groupBy("exp_id", "pos_bin", "label", "_island")
+             .agg(F.min("pos").alias("first"), (F.max("pos") + 1).alias("end")))
+    at_edge = (F.pmod("first", F.lit(width)) == 0) | (F.pmod("end", F.lit(width)) == 0)
+    near = Window.partitionBy("exp_id", "label", "_among").orderBy("first")
+    begins = F.coalesce(F.lag("end").over(near) != F.col("first"), F.lit(True)).cast("int")
+    return (parts.withColumn("_among", F.when(~at_edge, F.col("pos_bin"))).withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(near))
+            .groupBy("exp_id", "label", "_among", "_run").agg(F.min("first").alias("run_start"), F.max("end").alias("run_end"))
             .select("exp_id", "label", "run_start", "run_end"))

@@ -105,7 +105,9 @@ def select_recording(spark: SparkSession, data_dir: str, exp_id: int = 50) -> Da
 
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal single-label runs along each recording's timeline."""
-    return seq.label_runs(label_timeline(spark, data_dir))
+    readings = _readings(spark, data_dir)
+    aligned = seq.align_sensors(readings, keep_bin=True, tasks=seq.tasks_for(readings))
+    return seq.label_runs(seq.label_timeline(aligned, _segments(spark, data_dir), keep_bin=True))
 
 
 def concat_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,17 @@ def test_label_runs_hand_case(spark):
     assert runs == [(0, 0, 2), (0, 3, 4), (1, 4, 6)]
 
 
+def test_label_runs_cross_bins_and_read_the_samples_once(spark, capsys):
+    """Bins of four positions: a run over three bins, one that ends at an edge, one that begins there, and one inside a bin."""
+    labels = [5, 1, 1, 1, 1, 1, 1, 1, 1, 2, 2, 2, 3, 3, -1, 3, 1, 1, 3, 1]
+    timeline = spark.createDataFrame([(e, p, v) for e in (1, 2) for p, v in enumerate(labels)], "exp_id bigint, pos bigint, label int")
+    found = seq.label_runs(timeline, width=4)
+    runs = [(5, 0, 1), (1, 1, 9), (2, 9, 12), (3, 12, 14), (3, 15, 16), (1, 16, 18), (3, 18, 19), (1, 19, 20)]
+    found.explain()
+    assert capsys.readouterr().out.count("ExistingRDD") == 1
+    assert sorted(tuple(r) for r in found.collect()) == sorted((e, *r) for e in (1, 2) for r in runs)
+
+
 def test_label_runs_missing_position_ends_a_run(spark):
     timeline = spark.createDataFrame([(1, 0, 2), (1, 1, 2), (1, 3, 2)],
                                      "exp_id bigint, pos bigint, label int")
