@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from fathom.operators import pixels as px
 
 THRESHOLDS = (0.5, 0.2)
 ALPHA = 0.6
+OVERLAID = pa.schema({"image_id": pa.int64(), "layer": pa.string(), "threshold": pa.float64(), "height": pa.int32(), "width": pa.int32(),
+                      "n_hot": pa.int32(), "rgb": pa.binary()})
 
 
 def class_activation_map(activations: DataFrame) -> DataFrame:
@@ -54,6 +56,19 @@ def heat_grids(cam: DataFrame) -> DataFrame:
                     F.transform("_cells", lambda c: c["h"]).alias("heat")))
 
 
+def blended(batches: Iterator[pa.RecordBatch], thresholds: Sequence[float], alpha: float) -> Iterator[pa.RecordBatch]:
+    """The overlays of one photograph and layer at a time, as a batch may hold thousands."""
+    for r in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+        img = np.frombuffer(r["rgb"], dtype=np.uint8).reshape(r["height"], r["width"], 3)
+        heat = np.asarray(r["heat"], dtype=np.float64).reshape(r["grid_h"], r["grid_w"])
+        rows = []
+        for t in thresholds:
+            out, n_hot = px.overlay(img, heat, float(t), alpha)
+            rows.append({"image_id": r["image_id"], "layer": r["layer"], "threshold": float(t), "height": r["height"], "width": r["width"],
+                         "n_hot": n_hot, "rgb": out.tobytes()})
+        yield pa.RecordBatch.from_pylist(rows, OVERLAID)
+
+
 def overlay_heatmaps(decoded: DataFrame, cam: DataFrame, thresholds: Sequence[float] = THRESHOLDS,
                      alpha: float = ALPHA) -> DataFrame:
     """Blend the JET-coloured heat map into each RGB photograph wherever the heat, resized to
@@ -61,21 +76,5 @@ def overlay_heatmaps(decoded: DataFrame, cam: DataFrame, thresholds: Sequence[fl
     blended RGB bytes and the number of pixels blended."""
     grids = heat_grids(cam)
     joined = decoded.select("image_id", "height", "width", "rgb").join(grids, "image_id")
-
-    def blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for _, r in batch.iterrows():
-                img = np.frombuffer(r["rgb"], dtype=np.uint8).reshape(int(r["height"]),
-                                                                      int(r["width"]), 3)
-                heat = np.asarray(r["heat"], dtype=np.float64).reshape(int(r["grid_h"]),
-                                                                       int(r["grid_w"]))
-                for t in thresholds:
-                    out, n_hot = px.overlay(img, heat, float(t), alpha)
-                    rows.append((r["image_id"], r["layer"], float(t), int(r["height"]),
-                                 int(r["width"]), n_hot, out.tobytes()))
-            yield pd.DataFrame(rows, columns=["image_id", "layer", "threshold", "height", "width",
-                                              "n_hot", "rgb"])
-
-    return joined.mapInPandas(blend, "image_id bigint, layer string, threshold double, "
-                                     "height int, width int, n_hot int, rgb binary")
+    return joined.mapInArrow(lambda batches: blended(batches, thresholds, alpha),
+                             "image_id bigint, layer string, threshold double, height int, width int, n_hot int, rgb binary")

@@ -144,6 +144,17 @@ def test_class_activation_map_hand_case(spark):
     assert rows == [(0, 2.0, 0.0), (1, 4.0, 1.0)]
 
 
+def test_overlays_are_made_one_photograph_at_a_time():
+    import pyarrow as pa
+    rgb, heat = np.arange(2 * 3 * 3, dtype=np.uint8), [0.1, 0.9]
+    row = {"layer": "top", "height": 2, "width": 3, "rgb": rgb.tobytes(), "grid_h": 1, "grid_w": 2, "heat": heat}
+    frame = pa.RecordBatch.from_pylist([{"image_id": k, **row} for k in range(50)])
+    made = list(ex.blended(iter([frame]), (0.5, 0.2), 0.6))
+    assert [m.num_rows for m in made] == [2] * 50
+    expected, n_hot = px.overlay(rgb.reshape(2, 3, 3), np.array([heat]), 0.5, 0.6)
+    assert made[7].to_pylist()[0] == {"image_id": 7, "layer": "top", "threshold": 0.5, "height": 2, "width": 3, "n_hot": n_hot, "rgb": expected.tobytes()}
+
+
 def test_overlay_blends_only_hot_pixels():
     rgb = np.zeros((4, 4, 3), dtype=np.uint8)
     heat = np.array([[0.0, 1.0], [0.0, 1.0]])
