@@ -320,3 +320,25 @@ def test_grading_batches_hold_every_example_once_an_epoch(spark, sf0001):
     assert all(e == 0 for split, e in epochs if split != "train")
     held = [r.row_no for r in epochs["test", 0]]
     assert held == sorted(held)
+
+
+def test_tasks_that_store_grading_examples_have_a_bounded_share(spark, tmp_path):
+    """However few partitions are set, no task sorts much more than 128 MB of prepared pixels."""
+    from fathom.plans import imaging
+    from fathom.session import job_path, subfolders
+    n = 300
+    noise = np.random.default_rng(5).integers(0, 256, (n, 27), dtype=np.uint8)
+    image_rows(spark, [(3, 3, 3, row.tobytes()) for row in noise]).write.parquet(f"{tmp_path}/fundus_images.parquet")
+    spark.range(n).selectExpr("id AS row_no", "'train.csv' AS csv_name", "'img_' || id AS image_name", "CAST(id % 5 AS int) AS grade") \
+        .write.parquet(f"{tmp_path}/grade_manifest.parquet")
+    before, partitions = set(subfolders(spark, job_path(spark, "prepare_grading_examples", "binary_224"))), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        examples = imaging.prepare_grading_examples(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    run, = set(subfolders(spark, job_path(spark, "prepare_grading_examples", "binary_224"))) - before
+    shares = spark.read.parquet(job_path(spark, "prepare_grading_examples", "binary_224", run, "examples")) \
+        .groupBy(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count().collect()
+    assert examples.select("row_no").distinct().count() == sum(r["count"] for r in shares) == n
+    assert max(r["count"] for r in shares) < 200
