@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fathom.plans import imaging
 from fathom.session import job_path, subfolders
@@ -53,6 +54,26 @@ def test_delivery_to_examples(spark, folder):
         ("train.csv", 6, "null grade"), ("test.csv", 1, "no photograph")}
 
 
+def test_tasks_that_store_delivered_examples_have_a_bounded_share(spark, scratch):
+    """However few partitions are set, no task sorts much more than 128 MB of prepared pixels."""
+    n = 300
+    for split in ("train", "test"):
+        Path(scratch, "images", split).mkdir(parents=True)
+    for i in range(n):
+        Path(scratch, "images", "train", f"{i}.jpg").write_bytes(bitmap(i % 256))
+    Path(scratch, "images", "test", "a.jpg").write_bytes(bitmap(9))
+    Path(scratch, "train.csv").write_text("Image name,Retinopathy grade\n" + "".join(f"{i},{i % 5}\n" for i in range(n)))
+    Path(scratch, "test.csv").write_text("Image name,Retinopathy grade\na,1\n")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        examples = imaging.prepare_delivery(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    shares = [r["count"] for r in examples.groupBy(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count().collect()]
+    assert sum(shares) == n + 1 and max(shares) < 200
+
+
 def test_a_label_file_without_its_columns_is_an_error(spark, scratch):
     Path(scratch, "train.csv").write_text("name,grade\na,1\n")
     with pytest.raises(ValueError, match="Image name"):
