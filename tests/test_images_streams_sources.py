@@ -123,6 +123,29 @@ def test_planned_changes_reach_every_photograph_once(spark):
         assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
 
 
+def test_packed_pixels_are_the_same_bit_for_bit():
+    noise = np.random.default_rng(2).normal(size=(5, 7, 3))
+    odd = np.array([[[0.0, -0.0, np.nan]], [[np.inf, -1e30, 1e-40]]])
+    for img in (noise, np.rot90(noise), noise[::-1, :, :1], odd):
+        floats = img.astype(np.float32)
+        assert px.unpack(px.pack(img), *img.shape).tobytes() == floats.tobytes()
+
+
+@pytest.mark.parametrize("name, drawn", [("augment_color", im.COLOR)])
+def test_augmented_photographs_take_half_the_room(spark, tmp_path, name, drawn):
+    """Packed pixels are the augmented floats, in less than half their bytes."""
+    from fathom.plans import imaging
+    smooth = np.add.outer(np.arange(32) * 3, np.arange(48) * 2)[:, :, None] + np.random.default_rng(4).integers(0, 9, (4, 32, 48, 3))
+    images = image_rows(spark, [(32, 48, 3, data.astype(np.uint8).tobytes()) for data in smooth])
+    images.write.parquet(f"{tmp_path}/fundus_images.parquet")
+    spark.range(4).selectExpr("id AS row_no", "'train.csv' AS csv_name", "'img_' || id AS image_name", "1 AS grade").write.parquet(f"{tmp_path}/grade_manifest.parquet")
+    made = getattr(imaging, name)(spark, str(tmp_path))
+    floats = {(r.image_id, r.epoch): r.pixels for r in im.unpack_pixels(made).collect()}
+    assert len(floats) == 9  # one photograph of four is for validation
+    assert floats == {(r.image_id, r.epoch): r.pixels for r in im.augment(images, drawn).collect() if (r.image_id, r.epoch) in floats}
+    assert all(len(r.pixels) < 224 * 224 * 3 * 4 / 2 for r in made.collect())
+
+
 def test_each_change_on_known_pixels():
     img = np.arange(48.0).reshape(4, 4, 3)
     cut = px.crop_and_resize(img, 0.5, 0.5, 0.99, 0.0)  # the lower left quarter
