@@ -131,7 +131,7 @@ def test_packed_pixels_are_the_same_bit_for_bit():
         assert px.unpack(px.pack(img), *img.shape).tobytes() == floats.tobytes()
 
 
-@pytest.mark.parametrize("name, drawn", [("augment_color", im.COLOR)])
+@pytest.mark.parametrize("name, drawn", [("augment_color", im.COLOR), ("augment_geometry", im.GEOMETRY)])
 def test_augmented_photographs_take_half_the_room(spark, tmp_path, name, drawn):
     """Packed pixels are the augmented floats, in less than half their bytes."""
     from fathom.plans import imaging
@@ -140,10 +140,11 @@ def test_augmented_photographs_take_half_the_room(spark, tmp_path, name, drawn):
     images.write.parquet(f"{tmp_path}/fundus_images.parquet")
     spark.range(4).selectExpr("id AS row_no", "'train.csv' AS csv_name", "'img_' || id AS image_name", "1 AS grade").write.parquet(f"{tmp_path}/grade_manifest.parquet")
     made = getattr(imaging, name)(spark, str(tmp_path))
-    floats = {(r.image_id, r.epoch): r.pixels for r in im.unpack_pixels(made).collect()}
+    digest = ("image_id", "epoch", "size(pixels)", "xxhash64(pixels)")
+    floats = set(im.unpack_pixels(made).selectExpr(*digest).collect())
     assert len(floats) == 9  # one photograph of four is for validation
-    assert floats == {(r.image_id, r.epoch): r.pixels for r in im.augment(images, drawn).collect() if (r.image_id, r.epoch) in floats}
-    assert all(len(r.pixels) < 224 * 224 * 3 * 4 / 2 for r in made.collect())
+    assert floats <= set(im.augment(images, drawn).selectExpr(*digest).collect())
+    assert all(r.n < 224 * 224 * 3 * 4 / 2 for r in made.selectExpr("length(pixels) AS n").collect())
 
 
 def test_each_change_on_known_pixels():
