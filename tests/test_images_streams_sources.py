@@ -147,6 +147,18 @@ def test_augmented_photographs_take_half_the_room(spark, tmp_path, name, drawn):
     assert all(r.n < 224 * 224 * 3 * 4 / 2 for r in made.selectExpr("length(pixels) AS n").collect())
 
 
+def test_review_variants_take_half_the_room(spark, tmp_path):
+    from fathom.plans import imaging
+    smooth = np.add.outer(np.arange(32) * 3, np.arange(48) * 2)[:, :, None] + np.random.default_rng(6).integers(0, 9, (32, 48, 3))
+    images = image_rows(spark, [(32, 48, 3, smooth.astype(np.uint8).tobytes())])
+    images.write.parquet(f"{tmp_path}/fundus_images.parquet")
+    made = imaging.augmentation_variants(spark, str(tmp_path))
+    digest = ("image_id", "variant", "size(pixels)", "xxhash64(pixels)")
+    floats = im.unpack_pixels(made).selectExpr(*digest).collect()
+    assert len(floats) == 6 and set(floats) == set(im.augmentation_variants(images).selectExpr(*digest).collect())
+    assert all(r.n < 224 * 224 * 3 * 4 / 2 for r in made.selectExpr("length(pixels) AS n").collect())
+
+
 def test_each_change_on_known_pixels():
     img = np.arange(48.0).reshape(4, 4, 3)
     cut = px.crop_and_resize(img, 0.5, 0.5, 0.99, 0.0)  # the lower left quarter
